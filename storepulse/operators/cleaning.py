@@ -108,13 +108,17 @@ def type_rows(kept: DataFrame, strict: bool = True) -> DataFrame:
 
 
 def clean_receipts(raw: DataFrame, strict: bool = True) -> DataFrame:
-    """Raw export rows (markers already nulls) to typed sales rows.
+    """Raw export rows to typed sales rows.
 
-    Drops rows lacking price or quantity, parses price, quantity, rating, margin and
-    date, keeps text exactly as exported and derives revenue and profit. Branch and
+    Turns missing-value markers into nulls (a no-op on already scanned rows), drops
+    rows lacking price or quantity, parses price, quantity, rating, margin and date,
+    keeps other text exactly as exported and derives revenue and profit. Branch and
     City become branch and city; source_file and received_at pass through.
     """
-    kept = raw.where(F.col("unit_price").isNotNull() & F.col("quantity").isNotNull())
+    scanned = raw.withColumns(
+        {c: null_if_missing(F.col(c)) for c in RAW_TEXT_COLUMNS if c in raw.columns}
+    )
+    kept = scanned.where(F.col("unit_price").isNotNull() & F.col("quantity").isNotNull())
     return type_rows(kept, strict)
 
 

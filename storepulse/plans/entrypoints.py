@@ -10,8 +10,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storepulse.operators import cleaning, reports
-from storepulse.sources import tables
+from storepulse.operators import (
+    breakdowns,
+    cleaning,
+    measures,
+    quality,
+    reports,
+    roster,
+    statistics,
+)
+from storepulse.plans import jobs, locations
+from storepulse.schema import FACT_LANDING_TYPES, FACT_TYPES, FACT_WITH_LANDING_COLUMNS
+from storepulse.sources import sinks, tables
+
+FACT_WITH_LANDING_DDL = ", ".join(f"{n} {t}" for n, t in FACT_TYPES + FACT_LANDING_TYPES)
 
 
 def sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,3 +146,265 @@ def category_by_payment_method(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lowest_rated_branches(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.lowest_rated_branches(sales(spark, data_dir))
+
+
+# ----------------------------------------------------------------------------
+# Breakdowns
+# ----------------------------------------------------------------------------
+
+
+def branch_monthly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.branch_monthly_scorecard(sales(spark, data_dir))
+
+
+def category_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.category_monthly_trend(sales(spark, data_dir))
+
+
+def city_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.city_monthly_trend(sales(spark, data_dir))
+
+
+def branch_month_over_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.branch_month_over_month_growth(sales(spark, data_dir))
+
+
+def branch_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.branch_category_mix(sales(spark, data_dir))
+
+
+def price_band_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.price_band_demand(sales(spark, data_dir))
+
+
+def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.basket_size_distribution(sales(spark, data_dir))
+
+
+def city_branch_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.city_branch_revenue_rollup(sales(spark, data_dir))
+
+
+def hourly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.hourly_demand_profile(sales(spark, data_dir))
+
+
+def weekday_by_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.weekday_by_time_of_day(sales(spark, data_dir))
+
+
+def payment_method_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.payment_method_by_branch(sales(spark, data_dir))
+
+
+# ----------------------------------------------------------------------------
+# Roster, partner and data-quality views
+# ----------------------------------------------------------------------------
+
+
+def region_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return roster.region_performance(sales(spark, data_dir), tables.read_branch_roster(spark, data_dir))
+
+
+def revenue_per_floor_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    return roster.revenue_per_floor_area(
+        sales(spark, data_dir), tables.read_branch_roster(spark, data_dir)
+    )
+
+
+def branch_city_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return roster.branch_city_conflicts(
+        tables.read_receipt_export(spark, data_dir), tables.read_branch_roster(spark, data_dir)
+    )
+
+
+def unregistered_branches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return roster.unregistered_branches(
+        sales(spark, data_dir), tables.read_branch_roster(spark, data_dir)
+    )
+
+
+def sales_after_branch_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return roster.sales_after_branch_closure(
+        sales(spark, data_dir), tables.read_branch_roster(spark, data_dir)
+    )
+
+
+def partner_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The partner retailer's cleaned rows in the standard layout."""
+    return cleaning.clean_partner_export(tables.read_partner_export(spark, data_dir))
+
+
+def combined_retailer_branch_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return roster.combined_retailer_branch_performance(
+        sales(spark, data_dir), partner_sales(spark, data_dir)
+    )
+
+
+def duplicate_receipt_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_receipt_rows(tables.read_table(spark, data_dir, tables.RECEIPT_EXPORT))
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_arrival_profile(sales(spark, data_dir))
+
+
+# ----------------------------------------------------------------------------
+# Dashboard measures
+# ----------------------------------------------------------------------------
+
+
+def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measures.executive_kpis(sales(spark, data_dir))
+
+
+def total_network_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measures.total_network_revenue(reports.branch_performance(sales(spark, data_dir)))
+
+
+def revenue_gap_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measures.revenue_gap_ratio(reports.underperforming_branches(sales(spark, data_dir)))
+
+
+def weighted_avg_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measures.weighted_avg_rating(reports.branch_performance(sales(spark, data_dir)))
+
+
+def volume_vs_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measures.volume_vs_margin(sales(spark, data_dir))
+
+
+def rating_spend_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measures.rating_spend_uplift(reports.rating_vs_spend(sales(spark, data_dir)))
+
+
+def key_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = sales(spark, data_dir)
+    suites = {**reports.CORE_REPORTS, **reports.CUSTOMER_REPORTS}
+    return measures.key_insights({name: fn(s) for name, fn in suites.items()})
+
+
+# ----------------------------------------------------------------------------
+# Sketches and models
+# ----------------------------------------------------------------------------
+
+
+def approx_distinct_invoices_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statistics.approx_distinct_invoices_by_month(sales(spark, data_dir))
+
+
+def basket_value_quantiles_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statistics.basket_value_quantiles_by_branch(sales(spark, data_dir))
+
+
+def rating_spend_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statistics.rating_spend_regression(sales(spark, data_dir))
+
+
+def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statistics.category_demand_forecast(sales(spark, data_dir))
+
+
+def branch_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statistics.branch_segments(sales(spark, data_dir))
+
+
+def branch_day_revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statistics.branch_day_revenue_anomalies(sales(spark, data_dir))
+
+
+# ----------------------------------------------------------------------------
+# Jobs with side effects: they write under the session's output folder
+# ----------------------------------------------------------------------------
+
+
+def _out(spark: SparkSession, *parts: str) -> str:
+    return "/".join([locations.output_root(spark), *parts])
+
+
+def write_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the plain `sales` table; return it read back."""
+    clean = sales(spark, data_dir).select(*FACT_WITH_LANDING_COLUMNS)
+    return sinks.write_table(clean, _out(spark, "tables", "sales_plain"), "sales_plain")
+
+
+def layout_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact table by month folders, clustered by branch; return it read back."""
+    clean = sales(spark, data_dir).select(*FACT_WITH_LANDING_COLUMNS)
+    return sinks.write_laid_out_table(clean, _out(spark, "tables", "sales_laid_out"), "sales_laid_out")
+
+
+def write_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the cleaned CSV copy; return it read back with the fact types."""
+    path = _out(spark, "csv", "clean_receipts")
+    sinks.write_csv_folder(sales(spark, data_dir).select(*FACT_WITH_LANDING_COLUMNS), path)
+    return sinks.read_csv_folder(spark, path, FACT_WITH_LANDING_DDL)
+
+
+def ingest_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean, validate and load the export as the `sales` table; return the table."""
+    result = jobs.ingest_receipts(
+        tables.read_table(spark, data_dir, tables.RECEIPT_EXPORT),
+        _out(spark, "tables", "sales"),
+        csv_path=_out(spark, "csv", "sales"),
+        audit_path=_out(spark, "audit", "ingest_receipts"),
+    )
+    return result.table
+
+
+def ingest_partner_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the partner export as the `partner_sales` table; return the table."""
+    result = jobs.ingest_partner_export(
+        tables.read_partner_export(spark, data_dir), _out(spark, "tables", "partner_sales")
+    )
+    return result.table
+
+
+def _ingested(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest_receipts(spark, data_dir)
+
+
+def refresh_core_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.refresh_core_reports(_ingested(spark, data_dir), _out(spark, "exports"))[1]
+
+
+def refresh_customer_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.refresh_customer_reports(_ingested(spark, data_dir), _out(spark, "exports"))[1]
+
+
+def export_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.export_report_files(_ingested(spark, data_dir), _out(spark, "exports"))
+
+
+def dashboard_measure_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.dashboard_measure_exports(_ingested(spark, data_dir), _out(spark, "measures"))
+
+
+def run_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    manifest, _ = jobs.run_full_refresh(
+        tables.read_table(spark, data_dir, tables.RECEIPT_EXPORT),
+        _out(spark, "tables", "sales"),
+        _out(spark, "exports"),
+        csv_path=_out(spark, "csv", "sales"),
+    )
+    return manifest
+
+
+def resume_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A rerun of the full refresh: every output is replaced, so it ends as one clean run."""
+    return run_full_refresh(spark, data_dir)
+
+
+# Analyst question asked when no SQL text is given: revenue by category and tender.
+DEFAULT_ADHOC_SQL = """
+SELECT category, payment_method, COUNT(*) AS transactions,
+       ROUND(SUM(total_revenue), 2) AS revenue
+FROM sales
+GROUP BY category, payment_method
+ORDER BY revenue DESC NULLS LAST, category, payment_method
+"""
+
+
+def adhoc_sales_sql(spark: SparkSession, data_dir: str, text: str = DEFAULT_ADHOC_SQL) -> DataFrame:
+    """Run analyst SQL over the cleaned fact rows, visible as `sales`."""
+    return jobs.run_sql(spark, sales(spark, data_dir), text)
