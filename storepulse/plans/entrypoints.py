@@ -22,6 +22,7 @@ from storepulse.operators import (
 from storepulse.plans import jobs, locations
 from storepulse.schema import FACT_LANDING_TYPES, FACT_TYPES, FACT_WITH_LANDING_COLUMNS
 from storepulse.sources import sinks, tables
+from storepulse.streaming import receipts as streams
 
 FACT_WITH_LANDING_DDL = ", ".join(f"{n} {t}" for n, t in FACT_TYPES + FACT_LANDING_TYPES)
 
@@ -408,3 +409,46 @@ ORDER BY revenue DESC NULLS LAST, category, payment_method
 def adhoc_sales_sql(spark: SparkSession, data_dir: str, text: str = DEFAULT_ADHOC_SQL) -> DataFrame:
     """Run analyst SQL over the cleaned fact rows, visible as `sales`."""
     return jobs.run_sql(spark, sales(spark, data_dir), text)
+
+
+# ----------------------------------------------------------------------------
+# Streaming jobs: the export file is read as a stream until it is exhausted
+# ----------------------------------------------------------------------------
+
+
+def _stream_run(spark: SparkSession, data_dir: str, name: str):
+    """Raw stream over the folder's export file, plus fresh sink and checkpoint folders."""
+    raw = streams.read_receipt_stream(spark, data_dir, file_glob=f"{tables.RECEIPT_EXPORT}.parquet")
+    sink = locations.new_run_dir(_out(spark, "streams", name))
+    checkpoint = locations.new_run_dir(f"{locations.checkpoint_root(spark)}/streams/{name}")
+    return raw, sink, checkpoint
+
+
+def stream_ingest_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw, sink, checkpoint = _stream_run(spark, data_dir, "ingest_receipts")
+    streams.start_ingest(raw, f"{sink}/fact", f"{sink}/audit", checkpoint).awaitTermination()
+    return streams.read_ingested(spark, f"{sink}/fact")
+
+
+def stream_daily_branch_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw, sink, checkpoint = _stream_run(spark, data_dir, "daily_branch_revenue")
+    streams.start_daily_branch_revenue(raw, sink, checkpoint).awaitTermination()
+    return streams.read_daily_branch_revenue(spark, sink)
+
+
+def stream_late_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw, sink, checkpoint = _stream_run(spark, data_dir, "late_rows_quarantine")
+    streams.start_late_rows_quarantine(raw, sink, checkpoint).awaitTermination()
+    return streams.read_late_rows(spark, sink)
+
+
+def stream_live_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw, sink, checkpoint = _stream_run(spark, data_dir, "live_kpis")
+    streams.start_live_kpis(raw, sink, checkpoint).awaitTermination()
+    return streams.read_live_kpis(spark, sink)
+
+
+def stream_drop_resent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw, sink, checkpoint = _stream_run(spark, data_dir, "drop_resent_rows")
+    streams.start_drop_resent_rows(raw, f"{sink}/kept", f"{sink}/seen", checkpoint).awaitTermination()
+    return streams.read_kept_rows(spark, f"{sink}/kept")

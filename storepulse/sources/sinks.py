@@ -92,6 +92,19 @@ def export_single_csv(df: DataFrame, target_file: str, staging_dir: str) -> int:
     return int(obs.get["rows"])
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when a file or folder exists at `path`."""
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def read_parquet_or_empty(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:
+    """Parquet rows at `path` with a fixed schema; no rows when nothing was written yet."""
+    if path_exists(spark, path):
+        return spark.read.schema(schema_ddl).parquet(path)
+    return spark.createDataFrame([], schema_ddl)
+
+
 def remove_run_dir(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder that the calling job created for itself in this run."""
     p, fs = _hadoop_path(spark, path)
