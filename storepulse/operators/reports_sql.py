@@ -178,3 +178,177 @@ FROM clean GROUP BY branch, city
 HAVING COUNT(*) >= 30
 ORDER BY avg_rating ASC NULLS FIRST, branch ASC NULLS FIRST, city ASC NULLS FIRST
 LIMIT 10"""
+
+# ----------------------------------------------------------------------------
+# Breakdowns, master-data checks and measures
+# ----------------------------------------------------------------------------
+
+BRANCH_MONTHLY_SCORECARD_SQL = f"""WITH {CLEAN_RECEIPTS_CTE}
+SELECT branch, city, strftime(date, '%Y-%m') AS sales_month, COUNT(*) AS transaction_count,
+       {money_sql('SUM(total_revenue)')} AS total_revenue,
+       {money_sql('SUM(profit)')} AS total_profit,
+       {ratio_sql('SUM(rating)', 'COUNT(rating)')} AS avg_customer_rating
+FROM clean GROUP BY 1, 2, 3
+ORDER BY branch ASC NULLS FIRST, city ASC NULLS FIRST, sales_month ASC NULLS FIRST"""
+
+CATEGORY_MONTHLY_TREND_SQL = f"""WITH {CLEAN_RECEIPTS_CTE}
+SELECT category, strftime(date, '%Y-%m') AS sales_month,
+       CAST(SUM(quantity) AS DECIMAL(20,3)) AS total_units_sold, COUNT(*) AS transaction_count,
+       {money_sql('SUM(total_revenue)')} AS total_revenue
+FROM clean GROUP BY 1, 2
+ORDER BY category ASC NULLS FIRST, sales_month ASC NULLS FIRST"""
+
+CITY_MONTHLY_TREND_SQL = f"""WITH {CLEAN_RECEIPTS_CTE}
+SELECT city, strftime(date, '%Y-%m') AS sales_month, COUNT(*) AS transaction_count,
+       COUNT(DISTINCT branch) AS branch_count, {money_sql('SUM(total_revenue)')} AS total_revenue
+FROM clean GROUP BY 1, 2
+ORDER BY city ASC NULLS FIRST, sales_month ASC NULLS FIRST"""
+
+BRANCH_MONTH_OVER_MONTH_GROWTH_SQL = f"""WITH {CLEAN_RECEIPTS_CTE},
+m AS (SELECT branch, city, strftime(date, '%Y-%m') AS sales_month, SUM(total_revenue) AS rev
+      FROM clean WHERE date IS NOT NULL GROUP BY 1, 2, 3),
+p AS (SELECT *, LAG(sales_month) OVER w AS prev_month, LAG(rev) OVER w AS prev
+      FROM m WINDOW w AS (PARTITION BY branch, city ORDER BY sales_month))
+SELECT branch, city, sales_month, {money_sql('rev')} AS total_revenue, prev_month,
+       {money_sql('prev')} AS prev_revenue, {ratio_sql('rev - prev', 'prev', 100)} AS change_pct
+FROM p ORDER BY branch ASC NULLS FIRST, city ASC NULLS FIRST, sales_month ASC"""
+
+BRANCH_CATEGORY_MIX_SQL = f"""WITH {CLEAN_RECEIPTS_CTE},
+g AS (SELECT branch, category, COUNT(*) AS n, SUM(total_revenue) AS rev FROM clean GROUP BY 1, 2),
+b AS (SELECT *, SUM(rev) OVER (PARTITION BY branch) AS brev FROM g)
+SELECT branch, category, n AS transaction_count, {money_sql('rev')} AS total_revenue,
+       {ratio_sql('rev', 'brev', 100)} AS share_pct
+FROM b ORDER BY branch ASC NULLS FIRST, total_revenue DESC NULLS LAST, category ASC NULLS FIRST"""
+
+PRICE_BAND_DEMAND_SQL = f"""WITH {CLEAN_RECEIPTS_CTE}
+SELECT category,
+       CASE WHEN unit_price < 5 THEN '0-5' WHEN unit_price < 20 THEN '5-20'
+            WHEN unit_price < 50 THEN '20-50' WHEN unit_price < 100 THEN '50-100' ELSE '100+' END
+         AS price_band,
+       COUNT(*) AS transaction_count, CAST(SUM(quantity) AS DECIMAL(20,3)) AS total_units_sold,
+       {money_sql('SUM(total_revenue)')} AS total_revenue,
+       {ratio_sql('SUM(unit_price)', 'COUNT(unit_price)')} AS avg_unit_price
+FROM clean GROUP BY 1, 2
+ORDER BY category ASC NULLS FIRST, price_band ASC"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = f"""WITH {CLEAN_RECEIPTS_CTE}
+SELECT category, quantity, COUNT(*) AS transaction_count,
+       {money_sql('SUM(total_revenue)')} AS total_revenue
+FROM clean GROUP BY 1, 2
+ORDER BY category ASC NULLS FIRST, quantity ASC"""
+
+CITY_BRANCH_REVENUE_ROLLUP_SQL = f"""WITH {CLEAN_RECEIPTS_CTE}
+SELECT level, city, branch, transaction_count, total_revenue FROM (
+  SELECT 'branch' AS level, 2 AS o, city, branch, COUNT(*) AS transaction_count,
+         {money_sql('SUM(total_revenue)')} AS total_revenue FROM clean GROUP BY city, branch
+  UNION ALL
+  SELECT 'city', 1, city, NULL, COUNT(*), {money_sql('SUM(total_revenue)')} FROM clean GROUP BY city
+  UNION ALL
+  SELECT 'total', 0, NULL, NULL, COUNT(*), {money_sql('SUM(total_revenue)')} FROM clean
+) r
+ORDER BY o ASC, city ASC NULLS FIRST, branch ASC NULLS FIRST"""
+
+HOURLY_DEMAND_PROFILE_SQL = f"""WITH {CLEAN_RECEIPTS_CTE}
+SELECT {_HOUR} AS hour, COUNT(*) AS transaction_count,
+       CAST(SUM(quantity) AS DECIMAL(20,3)) AS total_units,
+       {money_sql('SUM(total_revenue)')} AS total_revenue,
+       {ratio_sql('SUM(total_revenue)', 'COUNT(*)')} AS avg_transaction_value
+FROM clean GROUP BY 1 ORDER BY hour ASC NULLS FIRST"""
+
+WEEKDAY_BY_TIME_OF_DAY_SQL = f"""WITH {CLEAN_RECEIPTS_CTE}
+SELECT dayname(date) AS day_of_week, {_BAND} AS time_of_day, COUNT(*) AS transaction_count,
+       {money_sql('SUM(total_revenue)')} AS total_revenue
+FROM clean GROUP BY dayname(date), dayofweek(date), 2
+ORDER BY dayofweek(date) ASC NULLS FIRST, time_of_day ASC"""
+
+PAYMENT_METHOD_BY_BRANCH_SQL = f"""WITH {CLEAN_RECEIPTS_CTE},
+g AS (SELECT branch, payment_method, COUNT(*) AS n, SUM(total_revenue) AS rev FROM clean GROUP BY 1, 2),
+b AS (SELECT *, SUM(n) OVER (PARTITION BY branch) AS bn FROM g)
+SELECT branch, payment_method, n AS transaction_count,
+       {ratio_sql('n', 'bn', 100)} AS pct_of_branch_transactions,
+       {ratio_sql('rev', 'n')} AS avg_transaction_value
+FROM b ORDER BY branch ASC NULLS FIRST, transaction_count DESC, payment_method ASC NULLS FIRST"""
+
+REGION_PERFORMANCE_SQL = f"""WITH {CLEAN_RECEIPTS_CTE}
+SELECT r.region, COUNT(DISTINCT r.branch) AS branch_count, COUNT(*) AS transaction_count,
+       {money_sql('SUM(c.total_revenue)')} AS total_revenue,
+       {money_sql('SUM(c.profit)')} AS total_profit,
+       {ratio_sql('SUM(c.rating)', 'COUNT(c.rating)')} AS avg_customer_rating
+FROM clean c LEFT JOIN branch_roster r ON c.branch = r.branch
+GROUP BY r.region ORDER BY r.region ASC NULLS FIRST"""
+
+REVENUE_PER_FLOOR_AREA_SQL = f"""WITH {CLEAN_RECEIPTS_CTE},
+g AS (SELECT branch, SUM(total_revenue) AS rev FROM clean GROUP BY branch)
+SELECT g.branch, r.store_format, r.floor_area_m2, {money_sql('g.rev')} AS total_revenue,
+       {ratio_sql('g.rev', 'r.floor_area_m2')} AS revenue_per_m2
+FROM g JOIN branch_roster r ON g.branch = r.branch
+ORDER BY g.branch"""
+
+BRANCH_CITY_CONFLICTS_SQL = f"""
+SELECT r.branch, r.city AS registered_city, e.city AS receipt_city, COUNT(*) AS rows
+FROM (SELECT "Branch" AS branch, {_present('"City"')} AS city FROM receipt_export) e
+JOIN branch_roster r ON e.branch = r.branch
+WHERE e.city IS DISTINCT FROM r.city
+GROUP BY 1, 2, 3 ORDER BY branch, receipt_city ASC NULLS FIRST"""
+
+UNREGISTERED_BRANCHES_SQL = f"""WITH {CLEAN_RECEIPTS_CTE}
+SELECT c.branch, COUNT(*) AS rows, {money_sql('SUM(c.total_revenue)')} AS total_revenue
+FROM clean c WHERE NOT EXISTS (SELECT 1 FROM branch_roster r WHERE r.branch = c.branch)
+GROUP BY c.branch ORDER BY rows DESC, branch ASC NULLS FIRST"""
+
+SALES_AFTER_BRANCH_CLOSURE_SQL = f"""WITH {CLEAN_RECEIPTS_CTE}
+SELECT r.branch, r.closed_on, COUNT(*) AS rows, MAX(c.date) AS last_sale_date
+FROM clean c JOIN branch_roster r ON c.branch = r.branch
+WHERE r.closed_on IS NOT NULL AND c.date > r.closed_on
+GROUP BY 1, 2 ORDER BY branch"""
+
+LATE_ARRIVAL_PROFILE_SQL = f"""WITH {CLEAN_RECEIPTS_CTE},
+l AS (SELECT strftime(date, '%Y-%m') AS sales_month,
+             CAST(received_at AS DATE) - date AS lag FROM clean)
+SELECT sales_month, COUNT(*) AS rows, COUNT(*) FILTER (WHERE lag <= 1) AS on_time,
+       COUNT(*) FILTER (WHERE lag BETWEEN 2 AND 7) AS late_1w,
+       COUNT(*) FILTER (WHERE lag > 7) AS late_more, CAST(MAX(lag) AS INTEGER) AS max_lag_days
+FROM l GROUP BY 1 ORDER BY sales_month ASC NULLS FIRST"""
+
+EXECUTIVE_KPIS_SQL = f"""WITH {CLEAN_RECEIPTS_CTE}
+SELECT {money_sql('SUM(total_revenue)')} AS total_revenue, {money_sql('SUM(profit)')} AS total_profit,
+       {ratio_sql('SUM(rating)', 'COUNT(rating)')} AS avg_rating,
+       COUNT(DISTINCT branch) AS branch_count
+FROM clean"""
+
+CLEANING_AUDIT_SQL = f"""
+SELECT COUNT(*) AS rows_read,
+       COUNT(*) FILTER (WHERE {_present('unit_price')} IS NOT NULL
+                          AND {_present('quantity')} IS NOT NULL) AS rows_kept,
+       COUNT(*) FILTER (WHERE {_present('unit_price')} IS NULL
+                          OR {_present('quantity')} IS NULL) AS rows_dropped
+FROM receipt_export"""
+
+TOTAL_NETWORK_REVENUE_SQL = f"""WITH {CLEAN_RECEIPTS_CTE},
+b AS (SELECT ROUND(SUM(total_revenue), 2) AS t FROM clean GROUP BY branch, city)
+SELECT CAST(SUM(t) AS DECIMAL(38,2)) AS total_network_revenue FROM b"""
+
+WEIGHTED_AVG_RATING_SQL = f"""WITH {CLEAN_RECEIPTS_CTE},
+b AS (SELECT COUNT(*) AS n, {ratio_sql('SUM(rating)', 'COUNT(rating)')} AS r
+      FROM clean GROUP BY branch, city)
+SELECT {ratio_sql('SUM(COALESCE(r, 0) * n)', 'SUM(n)')} AS weighted_avg_rating FROM b"""
+
+REVENUE_GAP_RATIO_SQL = f"""WITH u AS ({UNDERPERFORMING_BRANCHES_SQL})
+SELECT {ratio_sql('SUM(revenue_gap_vs_avg) * COUNT(*)', 'SUM(network_avg_revenue)', 1, 4)}
+       AS revenue_gap_ratio FROM u"""
+
+RATING_SPEND_UPLIFT_SQL = f"""WITH t AS ({RATING_VS_SPEND_SQL}),
+v AS (SELECT MAX(avg_transaction_value) FILTER (WHERE rating_tier = '3. High (8+)') AS hi,
+             MAX(avg_transaction_value) FILTER (WHERE rating_tier = '1. Low (below 6)') AS lo FROM t)
+SELECT {ratio_sql('hi - lo', 'lo', 100)} AS rating_spend_uplift FROM v"""
+
+DUPLICATE_RECEIPT_ROWS_SQL = """
+SELECT invoice_id, "Branch", "City", category, unit_price, quantity, "date", "time",
+       payment_method, rating, profit_margin, COUNT(*) AS copies,
+       COUNT(DISTINCT source_file) AS files, MIN(received_at) AS first_received_at,
+       MAX(received_at) AS last_received_at
+FROM receipt_export
+GROUP BY ALL HAVING COUNT(*) >= 2
+ORDER BY invoice_id, "Branch" NULLS FIRST, "City" NULLS FIRST, category NULLS FIRST,
+         unit_price NULLS FIRST, quantity NULLS FIRST, "date" NULLS FIRST, "time" NULLS FIRST,
+         payment_method NULLS FIRST, rating NULLS FIRST, profit_margin NULLS FIRST"""
