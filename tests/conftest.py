@@ -55,3 +55,14 @@ def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
 
 def rows(df) -> list[tuple]:
     return [tuple(r) for r in df.collect()]
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The physical plan as `explain` prints it."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode)
+    return buf.getvalue()
