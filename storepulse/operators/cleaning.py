@@ -80,29 +80,53 @@ def add_revenue_and_profit(typed: DataFrame) -> DataFrame:
     )
 
 
+def _checked(text: Column, value: Column, what: str) -> Column:
+    """The parsed value, failing the job when present text did not parse."""
+    return F.when(
+        text.isNotNull() & value.isNull(),
+        F.raise_error(F.concat(F.lit(f"unparsable {what}: "), text)),
+    ).otherwise(value)
+
+
+# Parsed fact column: (raw column, how to parse it loosely, what it is).
+_PARSED = {
+    "unit_price": ("unit_price", lambda c: parse_currency(c, strict=False), "unit price"),
+    "quantity": ("quantity", lambda c: c.try_cast(QUANTITY_TYPE), "quantity"),
+    "date": ("date", lambda c: parse_sale_date(c, strict=False), "sale date"),
+    "rating": ("rating", lambda c: c.try_cast(RATING_TYPE), "rating"),
+    "profit_margin": ("profit_margin", lambda c: c.try_cast(MARGIN_TYPE), "profit margin"),
+}
+
+
 def type_rows(kept: DataFrame, strict: bool = True) -> DataFrame:
     """Typed fact columns from kept raw rows whose markers are already nulls.
 
-    Extra columns (landing metadata, a partner channel) pass through after the
-    fact columns.
+    Each value is parsed once; with `strict`, a second projection fails the job on
+    present text that did not parse (Spark keeps the two projections apart rather
+    than parse twice). Extra columns (landing metadata, a partner channel) pass
+    through after the fact columns.
     """
     extra = [c for c in kept.columns if c not in RAW_CONTENT_COLUMNS]
-    typed = kept.select(
+    parsed = kept.select(
         F.col("invoice_id").cast("bigint").alias("invoice_id"),
         F.col("Branch").alias("branch"),
         F.col("City").alias("city"),
         "category",
-        parse_currency(F.col("unit_price"), strict).alias("unit_price"),
-        parse_number(F.col("quantity"), QUANTITY_TYPE, "quantity", strict).alias("quantity"),
-        parse_sale_date(F.col("date"), strict).alias("date"),
         "time",
         "payment_method",
-        parse_number(F.col("rating"), RATING_TYPE, "rating", strict).alias("rating"),
-        parse_number(F.col("profit_margin"), MARGIN_TYPE, "profit margin", strict).alias(
-            "profit_margin"
-        ),
+        *[fn(F.col(src)).alias(f"_v_{name}") for name, (src, fn, _) in _PARSED.items()],
+        *[F.col(src).alias(f"_t_{name}") for name, (src, _, _) in _PARSED.items()],
         *extra,
     )
+    values = {
+        name: (
+            _checked(F.col(f"_t_{name}"), F.col(f"_v_{name}"), what) if strict else F.col(f"_v_{name}")
+        ).alias(name)
+        for name, (_, _, what) in _PARSED.items()
+    }
+    typed = parsed.select(
+        "invoice_id", "branch", "city", "category", "time", "payment_method", *values.values(), *extra
+    )
     with_money = add_revenue_and_profit(typed)
     return with_money.select(*FACT_COLUMNS, *extra)
 
