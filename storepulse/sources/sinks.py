@@ -135,14 +135,15 @@ def lay_out(df: DataFrame) -> DataFrame:
     """Cluster fact rows for skipping: by sale month, then branch and the other
     filter columns.
 
-    Range partitioning on (month, branch, city, category, payment_method,
-    invoice_id) keeps each task to few months and a narrow branch range, while the
-    trailing keys let a hot branch-month split across tasks instead of landing in
-    one. The partition count is left to adaptive execution.
+    A rebalance on the month lets adaptive execution size the write tasks: a month
+    (or a hot branch's share of it) that is too big for one task is split across
+    several, small months are coalesced, and no sampling pass over the input is
+    needed. Within each task rows are sorted by month, branch, city, category and
+    payment method, so Parquet min/max statistics on those columns are narrow.
     """
     keyed = df.withColumn(LAYOUT_PARTITION, sales_month(F.col("date")))
     keys = [LAYOUT_PARTITION, *LAYOUT_CLUSTER]
-    return keyed.repartitionByRange(*keys, "invoice_id").sortWithinPartitions(*keys)
+    return keyed.hint("rebalance", LAYOUT_PARTITION).sortWithinPartitions(*keys)
 
 
 def write_laid_out_table(df: DataFrame, path: str, name: str | None = None) -> DataFrame:
