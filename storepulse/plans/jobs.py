@@ -9,6 +9,7 @@ the cleaning lineage is cut at the table.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -123,26 +124,32 @@ def ingest_partner_export(
 
 
 def run_reports(
-    sales: DataFrame, suite: dict, export_dir: str | None = None
+    sales: DataFrame, suite: dict, export_dir: str | None = None, parallelism: int = 4
 ) -> tuple[dict[str, DataFrame], DataFrame]:
     """Run a report suite over the fact table; export each report if asked.
 
-    Returns the reports and a manifest (report_name, row_count). A failing report
-    stops the run.
+    Returns the reports and a manifest (report_name, row_count) in suite order. A
+    failing report fails the run.
     """
     spark = sales.sparkSession
     results = {name: fn(sales) for name, fn in suite.items()}
-    manifest = []
     staging_root = new_run_dir(checkpoint_root(spark) + "/staging", "export")
-    for name, df in results.items():
+
+    def run(name: str) -> int:
+        df = results[name]
         if export_dir:
-            rows = sinks.export_single_csv(
+            return sinks.export_single_csv(
                 df, f"{export_dir.rstrip('/')}/{name}.csv", f"{staging_root}/{name}"
             )
-        else:
-            rows = df.count()
+        return df.count()
+
+    # Report jobs are independent: submitting them together lets the scheduler fill
+    # the cluster while one report's final single-task write runs.
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(results)) or 1) as pool:
+        counts = list(pool.map(run, results))
+    manifest = list(zip(results, counts))
+    for name, rows in manifest:
         log.info("  %s: %d rows", name, rows)
-        manifest.append((name, rows))
     sinks.remove_run_dir(spark, staging_root)
     return results, spark.createDataFrame(manifest, "report_name string, row_count bigint")
 
@@ -159,9 +166,7 @@ def refresh_customer_reports(sales: DataFrame, export_dir: str | None = None):
 
 def export_report_files(sales: DataFrame, export_dir: str) -> DataFrame:
     """Both suites exported; one manifest row per file."""
-    _, core = refresh_core_reports(sales, export_dir)
-    _, customer = refresh_customer_reports(sales, export_dir)
-    return core.unionByName(customer)
+    return run_reports(sales, {**reports.CORE_REPORTS, **reports.CUSTOMER_REPORTS}, export_dir)[1]
 
 
 def measure_table(sales: DataFrame) -> DataFrame:
@@ -201,17 +206,16 @@ def run_full_refresh(
     any point ends in the same table and files as one uninterrupted run.
     """
     ingest = ingest_receipts(raw, table_path, csv_path)
-    sales = ingest.table
-    core, core_manifest = refresh_core_reports(sales, export_dir)
-    customer, customer_manifest = refresh_customer_reports(sales, export_dir)
-    insights = measures.key_insights({**core, **customer})
+    suites = {**reports.CORE_REPORTS, **reports.CUSTOMER_REPORTS}
+    results, manifest = run_reports(ingest.table, suites, export_dir)
+    insights = measures.key_insights(results)
     spark = raw.sparkSession
     staging = new_run_dir(checkpoint_root(spark) + "/staging", "insights")
     sinks.export_single_csv(
         insights.orderBy("section", "position"), f"{export_dir.rstrip('/')}/key_insights.csv", staging
     )
     sinks.remove_run_dir(spark, staging)
-    return core_manifest.unionByName(customer_manifest), insights
+    return manifest, insights
 
 
 def run_sql(spark: SparkSession, sales: DataFrame, text: str, args: dict | None = None) -> DataFrame:
