@@ -288,6 +288,28 @@ def lowest_rated_branches(
     return out.limit(limit) if limit is not None else out
 
 
+def branch_rating_leaders(
+    sales: DataFrame, min_transactions: int = 30, limit: int | None = 10
+) -> DataFrame:
+    """The highest-rated branch and city pairs with enough transactions.
+
+    The counterpart of `lowest_rated_branches`: unrated rows count as transactions,
+    pairs without any rating are left out (they cannot lead), best first.
+    """
+    g = sales.groupBy("branch", "city").agg(_n(), *_rating())
+    out = (
+        g.where((F.col(_N) >= min_transactions) & (F.col(_RATING_N) > 0))
+        .select(
+            "branch",
+            "city",
+            F.col(_N).alias("transaction_count"),
+            mean_half_up(F.col(_RATING_SUM), F.col(_RATING_N)).alias("avg_rating"),
+        )
+        .orderBy(desc("avg_rating"), asc("branch"), asc("city"))
+    )
+    return out.limit(limit) if limit is not None else out
+
+
 CORE_REPORTS = {
     "top_selling_products": top_selling_products,
     "highest_revenue_categories": highest_revenue_categories,

@@ -352,3 +352,11 @@ GROUP BY ALL HAVING COUNT(*) >= 2
 ORDER BY invoice_id, "Branch" NULLS FIRST, "City" NULLS FIRST, category NULLS FIRST,
          unit_price NULLS FIRST, quantity NULLS FIRST, "date" NULLS FIRST, "time" NULLS FIRST,
          payment_method NULLS FIRST, rating NULLS FIRST, profit_margin NULLS FIRST"""
+
+BRANCH_RATING_LEADERS_SQL = f"""WITH {CLEAN_RECEIPTS_CTE}
+SELECT branch, city, COUNT(*) AS transaction_count,
+       {ratio_sql('SUM(rating)', 'COUNT(rating)')} AS avg_rating
+FROM clean GROUP BY branch, city
+HAVING COUNT(*) >= 30 AND COUNT(rating) > 0
+ORDER BY avg_rating DESC, branch ASC NULLS FIRST, city ASC NULLS FIRST
+LIMIT 10"""

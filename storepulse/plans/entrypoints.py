@@ -73,9 +73,11 @@ def clean_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.quarantine_rejected_rows(
+    """Write the dropped rows, with the reason, to the quarantine table; return it."""
+    rejected = cleaning.quarantine_rejected_rows(
         tables.read_table(spark, data_dir, tables.RECEIPT_EXPORT)
     )
+    return sinks.write_table(rejected, _out(spark, "tables", "sales_quarantine"), "sales_quarantine")
 
 
 def column_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +131,10 @@ def underperforming_branches(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.underperforming_branches(sales(spark, data_dir))
 
 
+def branch_rating_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.branch_rating_leaders(sales(spark, data_dir))
+
+
 def underperforming_branches_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.underperforming_branches(sales(spark, data_dir), limit=None)
 
@@ -349,6 +355,7 @@ def ingest_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
         _out(spark, "tables", "sales"),
         csv_path=_out(spark, "csv", "sales"),
         audit_path=_out(spark, "audit", "ingest_receipts"),
+        quarantine_path=_out(spark, "tables", "sales_quarantine"),
     )
     return result.table
 

@@ -95,16 +95,20 @@ def ingest_receipts(
     csv_path: str | None = None,
     table_name: str | None = SALES_TABLE,
     audit_path: str | None = None,
+    quarantine_path: str | None = None,
 ) -> IngestResult:
     """Clean the raw export and replace the sales fact table (laid out for skipping).
 
     Writes the cleaned CSV copy from the stored table and, if asked, a one-row audit
-    of rows read, kept and dropped.
+    of rows read, kept and dropped and a quarantine table of the dropped rows with
+    the reason, beside the fact table.
     """
     spark = raw.sparkSession
     counts = validate_and_count(raw)
     clean = cleaning.clean_receipts(raw).select(*FACT_WITH_LANDING_COLUMNS)
     table = sinks.write_laid_out_table(clean, table_path, table_name)
+    if quarantine_path:
+        sinks.write_table(cleaning.quarantine_rejected_rows(raw), quarantine_path)
     if csv_path:
         sinks.write_csv_folder(table, csv_path)
     if audit_path:

@@ -50,6 +50,7 @@ ORACLES = {
         "revenue_gap_ratio",
         "rating_spend_uplift",
         "duplicate_receipt_rows",
+        "branch_rating_leaders",
     )
 }
 
