@@ -29,7 +29,7 @@ FACT_WITH_LANDING_DDL = ", ".join(f"{n} {t}" for n, t in FACT_TYPES + FACT_LANDI
 
 def sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned sales rows of the data folder's receipt export."""
-    return cleaning.clean_receipts(tables.read_receipt_export(spark, data_dir))
+    return cleaning.clean_receipts(tables.read_table(spark, data_dir, tables.RECEIPT_EXPORT))
 
 
 # ----------------------------------------------------------------------------
