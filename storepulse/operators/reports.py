@@ -61,6 +61,49 @@ def with_one_row(grouped: DataFrame, total: DataFrame) -> DataFrame:
     return grouped.crossJoin(F.broadcast(total))
 
 
+RANK_SLICES = 64
+
+
+def with_rank_desc_within(
+    df: DataFrame, group: str, value: str, name: str, slices: int = RANK_SLICES
+) -> DataFrame:
+    """Append `rank() over (partition by group order by value desc nulls last)`.
+
+    A plain window sorts each group in one task, so a group holding a large share
+    of the rows would not split. Here each group's values are cut into up to
+    `slices` value ranges at approximate quantiles (a mergeable sketch per group);
+    equal values always fall in the same slice. A row's rank is its rank inside
+    its (group, slice) plus the number of the group's rows in slices of larger
+    values. Everything is deterministic, so recomputation gives the same ranks.
+    """
+    probs = [i / slices for i in range(1, slices)]
+    cuts = df.groupBy(group).agg(
+        F.percentile_approx(value, probs, 10 * slices).alias("_cuts")
+    ).select(F.col(group).alias("_c_group"), "_cuts")
+    with_cuts = df.join(cuts, F.col(group).eqNullSafe(F.col("_c_group"))).drop("_c_group")
+    v = F.col(value)
+    slice_of = F.when(v.isNull(), F.lit(slices)).otherwise(
+        F.size(F.filter("_cuts", lambda c: c > v))
+    )
+    sliced = with_cuts.withColumn("_slice", slice_of).drop("_cuts")
+    local = F.rank().over(Window.partitionBy(group, "_slice").orderBy(v.desc_nulls_last()))
+    ranked = sliced.withColumn("_local", local)
+    sizes = sliced.groupBy(group, "_slice").agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        F.col(group).alias("_o_group"),
+        F.col("_slice").alias("_o_slice"),
+        F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"),
+    )
+    joined = ranked.join(
+        offsets,
+        F.col(group).eqNullSafe(F.col("_o_group")) & (F.col("_slice") == F.col("_o_slice")),
+    )
+    return joined.withColumn(name, (F.col("_before") + F.col("_local")).cast("int")).drop(
+        "_slice", "_local", "_o_slice", "_o_group", "_before"
+    )
+
+
 # ----------------------------------------------------------------------------
 # Core sales reports
 # ----------------------------------------------------------------------------
@@ -188,16 +231,17 @@ def day_of_week_pattern(sales: DataFrame) -> DataFrame:
 def branch_rank_within_city(sales: DataFrame) -> DataFrame:
     """Each branch's profit and its profit rank among the branches of its city.
 
-    The window is partitioned by city over branch-level rows, so it spreads over
-    tasks by city.
+    The rank is computed over branch-level rows without sorting a whole city in one
+    task (see `with_rank_desc_within`), so a city with most of the branches still
+    splits across tasks.
     """
     g = sales.groupBy("city", "branch").agg(_profit())
-    rank = F.rank().over(Window.partitionBy("city").orderBy(desc(_PROFIT)))
-    return g.select(
+    ranked = with_rank_desc_within(g, "city", _PROFIT, "profit_rank_in_city")
+    return ranked.select(
         "city",
         "branch",
         round_half_up(F.col(_PROFIT)).alias("total_profit"),
-        rank.cast("int").alias("profit_rank_in_city"),
+        "profit_rank_in_city",
     ).orderBy(asc("city"), F.col("profit_rank_in_city").asc(), asc("branch"))
 
 
