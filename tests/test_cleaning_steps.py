@@ -112,3 +112,44 @@ def test_combined_retailer_counts(spark):
     by_source = {r[0]: r[1] for r in out.groupBy("source").sum("transaction_count").collect()}
     assert by_source["own"] == entrypoints.clean_receipts(spark, ODD).count()
     assert by_source["partner"] == entrypoints.partner_sales(spark, ODD).count()
+
+
+def test_parse_sale_date_matches_sql(spark, duck):
+    got = rows(entrypoints.parse_sale_date(spark, ODD))
+    expected = duck.sql(
+        f"SELECT invoice_id, date, CAST(strptime(CASE WHEN date IN {TOKENS} THEN NULL ELSE date END, "
+        f"'%d/%m/%y') AS DATE) FROM receipt_export WHERE unit_price IS NOT NULL AND unit_price NOT IN "
+        f"{TOKENS} AND quantity IS NOT NULL AND quantity NOT IN {TOKENS}"
+    ).fetchall()
+    assert multiset(got) == multiset(expected)
+
+
+def test_conform_partner_matches_sql(spark, duck):
+    got = rows(entrypoints.conform_partner_columns(spark, ODD))
+    mapped = ["store", "town", "dept", "price", "qty", "sale_date", "sale_time", "tender", "score", "margin"]
+    sel = ", ".join(f"CASE WHEN {c} IN {TOKENS} THEN NULL ELSE {c} END" for c in mapped)
+    expected = duck.sql(f"SELECT txn_ref, {sel}, channel FROM partner_export").fetchall()
+    assert multiset(got) == multiset(expected)
+
+
+def test_quarantine_matches_sql(spark, duck):
+    got = rows(entrypoints.quarantine_rejected_rows(spark, ODD))
+    p = f"(unit_price IS NULL OR unit_price IN {TOKENS})"
+    q = f"(quantity IS NULL OR quantity IN {TOKENS})"
+    expected = duck.sql(
+        f"SELECT *, CASE WHEN {p} AND {q} THEN 'missing_price_and_quantity' WHEN {p} THEN 'missing_price' "
+        f"ELSE 'missing_quantity' END FROM receipt_export WHERE {p} OR {q}"
+    ).fetchall()
+    assert multiset(got) == multiset(expected)
+
+
+def test_named_tables_read_back_the_clean_rows(spark):
+    clean = multiset(rows(entrypoints.clean_receipts(spark, ODD)))
+    assert multiset(rows(entrypoints.write_sales_table(spark, ODD))) == clean
+    assert multiset(rows(entrypoints.write_clean_csv(spark, ODD))) == clean
+    assert multiset(rows(spark.table("sales_plain"))) == clean
+
+
+def test_partner_ingest_loads_its_own_table(spark):
+    loaded = entrypoints.ingest_partner_export(spark, ODD)
+    assert multiset(rows(loaded)) == multiset(rows(entrypoints.partner_sales(spark, ODD)))
