@@ -86,3 +86,31 @@ def test_segments_assign_each_branch_once(spark, facts):
     assert len(out) == facts["branch"].nunique(dropna=False)
     assert out["segment"].between(0, 3).all()
     assert out["transactions"].sum() == len(facts)
+
+
+def test_forecast_beats_flat_mean_on_held_out_months(spark):
+    from pyspark.sql import functions as F
+
+    from storepulse.operators.statistics import category_demand_forecast
+
+    sales = entrypoints.clean_receipts(spark, FOLDER).where("date IS NOT NULL")
+    train = sales.where("date < '2024-01-01'")
+    forecast = category_demand_forecast(train, horizon=6)
+    month = F.date_format("date", "yyyy-MM")
+    actual = (
+        sales.where("date >= '2024-01-01'")
+        .groupBy("category", month.alias("forecast_month"))
+        .agg(F.sum("quantity").cast("double").alias("units"))
+    )
+    flat = (
+        train.groupBy("category", month.alias("m"))
+        .agg(F.sum("quantity").cast("double").alias("u"))
+        .groupBy("category")
+        .agg(F.avg("u").alias("flat"))
+    )
+    joined = actual.join(forecast, ["category", "forecast_month"]).join(flat, "category")
+    errors = joined.agg(
+        F.sum(F.abs(F.col("units") - F.col("forecast_units"))).alias("model"),
+        F.sum(F.abs(F.col("units") - F.col("flat"))).alias("flat"),
+    ).first()
+    assert errors["model"] < errors["flat"]
