@@ -1,4 +1,4 @@
-"""Reference SQL for the reports, written independently for DuckDB.
+"""The reports stated in plain SQL, written independently of the Spark code, for DuckDB.
 
 These state what each report returns in plain SQL over the raw tables
 (`receipt_export`, `branch_roster`), so tests can check the Spark plans against a

@@ -1,4 +1,4 @@
-"""Every report with reference SQL equals DuckDB's answer, row for row and in order."""
+"""Every report stated in plain SQL equals DuckDB's answer to that SQL, row for row and in order."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from conftest import data_dir, duck_over, rows
 from storepulse.operators import reports_sql
 from storepulse.plans import entrypoints
 
-ORACLES = {
+STATED_IN_SQL = {
     name: getattr(reports_sql, name.upper() + "_SQL")
     for name in (
         "top_selling_products",
@@ -65,14 +65,14 @@ def duck(folder):
     return duck_over(folder)
 
 
-@pytest.mark.parametrize("name", sorted(ORACLES))
-def test_matches_reference_sql(spark, folder, duck, name):
+@pytest.mark.parametrize("name", sorted(STATED_IN_SQL))
+def test_matches_plain_sql(spark, folder, duck, name):
     got = rows(getattr(entrypoints, name)(spark, folder))
-    expected = [tuple(r) for r in duck.sql(ORACLES[name]).fetchall()]
+    expected = [tuple(r) for r in duck.sql(STATED_IN_SQL[name]).fetchall()]
     assert got == expected
 
 
-def test_clean_rows_match_reference_sql(spark, folder, duck):
+def test_clean_rows_match_plain_sql(spark, folder, duck):
     got = sorted(map(repr, rows(entrypoints.clean_receipts(spark, folder))))
     expected = sorted(map(repr, [tuple(r) for r in duck.sql(reports_sql.CLEAN_RECEIPTS_SQL).fetchall()]))
     assert got == expected
