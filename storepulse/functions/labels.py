@@ -20,14 +20,26 @@ PRICE_BANDS = ((5, "0-5"), (20, "5-20"), (50, "20-50"), (100, "50-100"))
 TOP_PRICE_BAND = "100+"
 
 
-def time_of_day(hour: Column) -> Column:
-    """Band of an hour; a null hour falls in the evening band, as the first match wins."""
-    return F.when(hour < 12, MORNING).when(hour < 17, AFTERNOON).otherwise(EVENING)
-
-
-def rating_tier(rating: Column) -> Column:
-    """Tier of a rating; a null rating falls in the high tier, as the first match wins."""
-    return F.when(rating < 6, LOW_RATING).when(rating < 8, MEDIUM_RATING).otherwise(HIGH_RATING)
+def time_of_day(hour: Column, null_label: str | None = None) -> Column:
+    """Band of an hour.
+
+    A null hour falls in the evening band, as the first match wins, unless
+    `null_label` names a band of its own for it.
+    """
+    first = F.when(hour.isNull(), null_label) if null_label is not None else None
+    banded = (first.when if first is not None else F.when)(hour < 12, MORNING)
+    return banded.when(hour < 17, AFTERNOON).otherwise(EVENING)
+
+
+def rating_tier(rating: Column, null_label: str | None = None) -> Column:
+    """Tier of a rating.
+
+    A null rating falls in the high tier, as the first match wins, unless
+    `null_label` names a tier of its own for it.
+    """
+    first = F.when(rating.isNull(), null_label) if null_label is not None else None
+    tiered = (first.when if first is not None else F.when)(rating < 6, LOW_RATING)
+    return tiered.when(rating < 8, MEDIUM_RATING).otherwise(HIGH_RATING)
 
 
 def price_band(unit_price: Column) -> Column:

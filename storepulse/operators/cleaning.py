@@ -98,7 +98,11 @@ _PARSED = {
 }
 
 
-def type_rows(kept: DataFrame, strict: bool = True) -> DataFrame:
+# Text columns that reports group by; a collation, if asked for, applies to these.
+GROUP_TEXT_COLUMNS = ("branch", "city", "category", "payment_method")
+
+
+def type_rows(kept: DataFrame, strict: bool = True, collation: str | None = None) -> DataFrame:
     """Typed fact columns from kept raw rows whose markers are already nulls.
 
     Each value is parsed once; with `strict`, a second projection fails the job on
@@ -127,23 +131,30 @@ def type_rows(kept: DataFrame, strict: bool = True) -> DataFrame:
     typed = parsed.select(
         "invoice_id", "branch", "city", "category", "time", "payment_method", *values.values(), *extra
     )
+    if collation:
+        typed = typed.withColumns({c: F.collate(F.col(c), collation) for c in GROUP_TEXT_COLUMNS})
     with_money = add_revenue_and_profit(typed)
     return with_money.select(*FACT_COLUMNS, *extra)
 
 
-def clean_receipts(raw: DataFrame, strict: bool = True) -> DataFrame:
+def clean_receipts(raw: DataFrame, strict: bool = True, collation: str | None = None) -> DataFrame:
     """Raw export rows to typed sales rows.
 
     Turns missing-value markers into nulls (a no-op on already scanned rows), drops
     rows lacking price or quantity, parses price, quantity, rating, margin and date,
     keeps other text exactly as exported and derives revenue and profit. Branch and
     City become branch and city; source_file and received_at pass through.
+
+    Text compares byte for byte by default. A `collation` such as `UTF8_LCASE` or
+    `UNICODE_CI_AI` makes branch, city, category and payment method compare (and so
+    group) case- or accent-insensitively, as a relational database with such a
+    default collation would.
     """
     scanned = raw.withColumns(
         {c: null_if_missing(F.col(c)) for c in RAW_TEXT_COLUMNS if c in raw.columns}
     )
     kept = scanned.where(F.col("unit_price").isNotNull() & F.col("quantity").isNotNull())
-    return type_rows(kept, strict)
+    return type_rows(kept, strict, collation)
 
 
 def cleaning_audit(raw: DataFrame) -> DataFrame:

@@ -273,9 +273,14 @@ def underperforming_branches(sales: DataFrame, limit: int | None = 15) -> DataFr
 # ----------------------------------------------------------------------------
 
 
-def time_of_day_pattern(sales: DataFrame) -> DataFrame:
-    """Transactions, average value and rating per time-of-day band, for staffing."""
-    g = sales.groupBy(time_of_day(hour_of(F.col("time"))).alias("time_of_day")).agg(
+def time_of_day_pattern(sales: DataFrame, null_label: str | None = None) -> DataFrame:
+    """Transactions, average value and rating per time-of-day band, for staffing.
+
+    Sales without a readable clock time count as evening unless `null_label` gives
+    them their own band.
+    """
+    band = time_of_day(hour_of(F.col("time")), null_label)
+    g = sales.groupBy(band.alias("time_of_day")).agg(
         _n(), _rev(), *_rating()
     )
     return g.select(
@@ -286,9 +291,12 @@ def time_of_day_pattern(sales: DataFrame) -> DataFrame:
     ).orderBy(asc("time_of_day"))
 
 
-def rating_vs_spend(sales: DataFrame) -> DataFrame:
-    """Transactions, basket value and items per basket per customer-rating tier."""
-    g = sales.groupBy(rating_tier(F.col("rating")).alias("rating_tier")).agg(
+def rating_vs_spend(sales: DataFrame, null_label: str | None = None) -> DataFrame:
+    """Transactions, basket value and items per basket per customer-rating tier.
+
+    Unrated sales count in the high tier unless `null_label` gives them their own.
+    """
+    g = sales.groupBy(rating_tier(F.col("rating"), null_label).alias("rating_tier")).agg(
         _n(), _rev(), F.sum("quantity").alias("_units")
     )
     return g.select(

@@ -262,3 +262,20 @@ def test_case_and_unicode_forms_are_distinct_groups(spark):
     )
     out = reports.high_revenue_cities(cleaning.clean_receipts(df))
     assert out.count() == 3
+
+
+def test_null_labels_give_missing_values_their_own_band(sales):
+    bands = dict((r[0], r[1]) for r in rows(reports.time_of_day_pattern(sales, null_label="4. Unknown")))
+    assert bands["4. Unknown"] == 2 and bands["3. Evening (after 5pm)"] == 1
+    tiers = dict((r[0], r[1]) for r in rows(reports.rating_vs_spend(sales, null_label="4. Unrated")))
+    assert tiers["4. Unrated"] == 3 and tiers["3. High (8+)"] == 1
+
+
+def test_collation_merges_case_variants(spark, raw):
+    # Made-up variant: one row's city written in upper case.
+    from pyspark.sql import functions as F
+
+    shouted = raw.withColumn("City", F.when(F.col("invoice_id") == 2, "ALDER").otherwise(F.col("City")))
+    exact = reports.high_revenue_cities(cleaning.clean_receipts(shouted))
+    folded = reports.high_revenue_cities(cleaning.clean_receipts(shouted, collation="UTF8_LCASE"))
+    assert exact.count() == 4 and folded.count() == 3
