@@ -15,7 +15,6 @@ from storepulse.functions.temporal import parse_sale_date
 from storepulse.schema import (
     FACT_COLUMNS,
     PARTNER_COLUMN_MAP,
-    RAW_COLUMNS,
     RAW_CONTENT_COLUMNS,
     RAW_TEXT_COLUMNS,
 )
@@ -230,26 +229,3 @@ def column_missing_profile(raw_export: DataFrame) -> DataFrame:
         ]
     )
     return totals.select(F.inline(rows))
-
-
-def raw_columns_present(df: DataFrame) -> list[str]:
-    """The raw export columns found in a frame, in the standard order."""
-    return [c for c in RAW_COLUMNS if c in df.columns]
-
-
-__all__ = [
-    "RAW_TEXT_COLUMNS",
-    "add_revenue_and_profit",
-    "clean_partner_export",
-    "clean_receipts",
-    "cleaning_audit",
-    "column_missing_profile",
-    "conform_partner_columns",
-    "drop_incomplete_rows",
-    "parse_currency",
-    "parse_number",
-    "parse_sale_dates",
-    "parse_unit_price",
-    "quarantine_rejected_rows",
-    "type_rows",
-]

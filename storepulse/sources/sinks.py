@@ -127,7 +127,7 @@ def register_table(spark: SparkSession, name: str, path: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(name, path=path, source="parquet")
     spark.sql(f"REFRESH TABLE {name}")
-    if spark.catalog.listColumns(name) and any(c.isPartition for c in spark.catalog.listColumns(name)):
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
         spark.sql(f"MSCK REPAIR TABLE {name}")
 
 

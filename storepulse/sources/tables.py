@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.functions.missing import null_if_missing
-from storepulse.schema import PARTNER_COLUMN_MAP, RAW_COLUMNS, RAW_TEXT_COLUMNS
+from storepulse.schema import RAW_COLUMNS, RAW_TEXT_COLUMNS
 
 RECEIPT_EXPORT = "receipt_export"
 PARTNER_EXPORT = "partner_export"
@@ -64,8 +64,3 @@ def read_partner_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_branch_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registered branches: one row per branch code."""
     return read_table(spark, data_dir, BRANCH_ROSTER)
-
-
-def partner_rename_map() -> dict[str, str]:
-    """Partner column name to raw export column name."""
-    return dict(PARTNER_COLUMN_MAP)
