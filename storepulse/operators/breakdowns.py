@@ -217,3 +217,28 @@ def payment_method_by_branch(sales: DataFrame) -> DataFrame:
         ratio_half_up(F.col("_n"), branch_n, 100).alias("pct_of_branch_transactions"),
         mean_half_up(F.col("_rev"), F.col("_n")).alias("avg_transaction_value"),
     ).orderBy(asc("branch"), F.col("transaction_count").desc(), asc("payment_method"))
+
+
+def category_weekday_mix(sales: DataFrame) -> DataFrame:
+    """Each weekday's revenue split across categories, with each category's share.
+
+    Shows which categories carry which days, for day-specific staffing and
+    promotions. Sales without a date form their own null weekday.
+    """
+    g = sales.groupBy(
+        weekday_name(F.col("date")).alias("day_of_week"),
+        F.dayofweek("date").alias("_day"),
+        "category",
+    ).agg(F.count(F.lit(1)).alias("transaction_count"), F.sum("total_revenue").alias("_rev"))
+    day_rev = F.sum("_rev").over(Window.partitionBy("_day"))
+    return (
+        g.select("*", ratio_half_up(F.col("_rev"), day_rev, 100).alias("share_pct"))
+        .orderBy(asc("_day"), desc("_rev"), asc("category"))
+        .select(
+            "day_of_week",
+            "category",
+            "transaction_count",
+            round_half_up(F.col("_rev")).alias("total_revenue"),
+            "share_pct",
+        )
+    )

@@ -360,3 +360,11 @@ FROM clean GROUP BY branch, city
 HAVING COUNT(*) >= 30 AND COUNT(rating) > 0
 ORDER BY avg_rating DESC, branch ASC NULLS FIRST, city ASC NULLS FIRST
 LIMIT 10"""
+
+CATEGORY_WEEKDAY_MIX_SQL = f"""WITH {CLEAN_RECEIPTS_CTE},
+g AS (SELECT dayname(date) AS day_of_week, dayofweek(date) AS d, category, COUNT(*) AS n,
+             SUM(total_revenue) AS rev FROM clean GROUP BY 1, 2, 3),
+w AS (SELECT *, SUM(rev) OVER (PARTITION BY d) AS drev FROM g)
+SELECT day_of_week, category, n AS transaction_count, {money_sql('rev')} AS total_revenue,
+       {ratio_sql('rev', 'drev', 100)} AS share_pct
+FROM w ORDER BY d ASC NULLS FIRST, rev DESC, category ASC NULLS FIRST"""

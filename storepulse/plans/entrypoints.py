@@ -200,6 +200,10 @@ def weekday_by_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.weekday_by_time_of_day(sales(spark, data_dir))
 
 
+def category_weekday_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.category_weekday_mix(sales(spark, data_dir))
+
+
 def payment_method_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.payment_method_by_branch(sales(spark, data_dir))
 

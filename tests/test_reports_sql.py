@@ -51,6 +51,7 @@ STATED_IN_SQL = {
         "rating_spend_uplift",
         "duplicate_receipt_rows",
         "branch_rating_leaders",
+        "category_weekday_mix",
     )
 }
 
