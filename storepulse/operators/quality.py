@@ -14,10 +14,18 @@ def duplicate_receipt_rows(raw_export: DataFrame) -> DataFrame:
     """Raw rows whose content (invoice_id to profit_margin) occurs more than once.
 
     Copies compare as exact text with nulls equal to nulls, whatever their landing
-    file and time say. The grouping is partially aggregated before the shuffle, so
-    rows that occur once are counted map-side and never travel twice.
+    file and time say. Almost every row is unique, so a first pass shuffles only a
+    64-bit hash of each row's content (partially aggregated) to find the hashes seen
+    twice; only rows with such a hash, a small share, are then grouped on their
+    full content. When the repeated hashes are few, adaptive execution broadcasts
+    them (after measuring their size) and unique rows never shuffle; otherwise the
+    semi-join is an ordinary shuffle join. A hash collision only adds a candidate
+    that the exact grouping discards.
     """
-    g = raw_export.groupBy(*RAW_CONTENT_COLUMNS).agg(
+    hashed = raw_export.withColumn("_h", F.xxhash64(*[F.col(c) for c in RAW_CONTENT_COLUMNS]))
+    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where("_n >= 2")
+    candidates = hashed.join(repeated.select("_h"), "_h", "left_semi")
+    g = candidates.groupBy(*RAW_CONTENT_COLUMNS).agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("source_file").alias("files"),
         F.min("received_at").alias("first_received_at"),
