@@ -77,7 +77,7 @@ def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     rejected = cleaning.quarantine_rejected_rows(
         tables.read_table(spark, data_dir, tables.RECEIPT_EXPORT)
     )
-    return sinks.write_table(rejected, _out(spark, "tables", "sales_quarantine"), "sales_quarantine")
+    return sinks.write_table(rejected, _out(spark, "quarantine", "rejected"), "sales_quarantine")
 
 
 def column_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,80 +330,89 @@ def branch_day_revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _out(spark: SparkSession, *parts: str) -> str:
+    """A location under the session's output folder. Each job below keeps to its own
+    area, so jobs run side by side never write into each other's folders."""
     return "/".join([locations.output_root(spark), *parts])
 
 
 def write_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the plain `sales` table; return it read back."""
+    """Replace the plain `sales_plain` table; return it read back."""
     clean = sales(spark, data_dir).select(*FACT_WITH_LANDING_COLUMNS)
-    return sinks.write_table(clean, _out(spark, "tables", "sales_plain"), "sales_plain")
+    return sinks.write_table(clean, _out(spark, "sales_table", "sales"), "sales_plain")
 
 
 def layout_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact table by month folders, clustered by branch; return it read back."""
     clean = sales(spark, data_dir).select(*FACT_WITH_LANDING_COLUMNS)
-    return sinks.write_laid_out_table(clean, _out(spark, "tables", "sales_laid_out"), "sales_laid_out")
+    return sinks.write_laid_out_table(clean, _out(spark, "layout", "sales"), "sales_laid_out")
 
 
 def write_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cleaned CSV copy; return it read back with the fact types."""
-    path = _out(spark, "csv", "clean_receipts")
+    path = _out(spark, "clean_csv", "sales")
     sinks.write_csv_folder(sales(spark, data_dir).select(*FACT_WITH_LANDING_COLUMNS), path)
     return sinks.read_csv_folder(spark, path, FACT_WITH_LANDING_DDL)
 
 
-def ingest_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean, validate and load the export as the `sales` table; return the table."""
+def _ingest(spark: SparkSession, data_dir: str, area: str, table_name: str | None) -> DataFrame:
     result = jobs.ingest_receipts(
         tables.read_table(spark, data_dir, tables.RECEIPT_EXPORT),
-        _out(spark, "tables", "sales"),
-        csv_path=_out(spark, "csv", "sales"),
-        audit_path=_out(spark, "audit", "ingest_receipts"),
-        quarantine_path=_out(spark, "tables", "sales_quarantine"),
+        _out(spark, area, "sales"),
+        csv_path=_out(spark, area, "sales_csv"),
+        table_name=table_name,
+        audit_path=_out(spark, area, "audit"),
+        quarantine_path=_out(spark, area, "quarantine"),
     )
     return result.table
 
 
+def ingest_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean, validate and load the export as the `sales` table; return the table."""
+    return _ingest(spark, data_dir, "ingest", jobs.SALES_TABLE)
+
+
 def ingest_partner_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the partner export as the `partner_sales` table; return the table."""
     result = jobs.ingest_partner_export(
-        tables.read_partner_export(spark, data_dir), _out(spark, "tables", "partner_sales")
+        tables.read_partner_export(spark, data_dir), _out(spark, "partner", "partner_sales")
     )
     return result.table
 
 
-def _ingested(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest_receipts(spark, data_dir)
-
-
 def refresh_core_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.refresh_core_reports(_ingested(spark, data_dir), _out(spark, "exports"))[1]
+    fact = _ingest(spark, data_dir, "core_reports", None)
+    return jobs.refresh_core_reports(fact, _out(spark, "core_reports", "exports"))[1]
 
 
 def refresh_customer_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.refresh_customer_reports(_ingested(spark, data_dir), _out(spark, "exports"))[1]
+    fact = _ingest(spark, data_dir, "customer_reports", None)
+    return jobs.refresh_customer_reports(fact, _out(spark, "customer_reports", "exports"))[1]
 
 
 def export_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.export_report_files(_ingested(spark, data_dir), _out(spark, "exports"))
+    fact = _ingest(spark, data_dir, "report_files", None)
+    return jobs.export_report_files(fact, _out(spark, "report_files", "exports"))
 
 
 def dashboard_measure_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.dashboard_measure_exports(_ingested(spark, data_dir), _out(spark, "measures"))
+    fact = _ingest(spark, data_dir, "measures", None)
+    return jobs.dashboard_measure_exports(fact, _out(spark, "measures", "exports"))
 
 
 def run_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     manifest, _ = jobs.run_full_refresh(
         tables.read_table(spark, data_dir, tables.RECEIPT_EXPORT),
-        _out(spark, "tables", "sales"),
-        _out(spark, "exports"),
-        csv_path=_out(spark, "csv", "sales"),
+        _out(spark, "full_refresh", "sales"),
+        _out(spark, "full_refresh", "exports"),
+        csv_path=_out(spark, "full_refresh", "sales_csv"),
+        table_name=None,
     )
     return manifest
 
 
 def resume_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A rerun of the full refresh: every output is replaced, so it ends as one clean run."""
+    """Rerun the full refresh in the same folders: every output is replaced, so a run
+    stopped at any point ends as one uninterrupted run would."""
     return run_full_refresh(spark, data_dir)
 
 

@@ -201,7 +201,11 @@ def dashboard_measure_exports(sales: DataFrame, export_dir: str) -> DataFrame:
 
 
 def run_full_refresh(
-    raw: DataFrame, table_path: str, export_dir: str, csv_path: str | None = None
+    raw: DataFrame,
+    table_path: str,
+    export_dir: str,
+    csv_path: str | None = None,
+    table_name: str | None = SALES_TABLE,
 ) -> tuple[DataFrame, DataFrame]:
     """Ingest, both report suites with exports, then the key insights.
 
@@ -209,7 +213,7 @@ def run_full_refresh(
     key_insights.csv). Every step replaces its outputs, so a rerun after a stop at
     any point ends in the same table and files as one uninterrupted run.
     """
-    ingest = ingest_receipts(raw, table_path, csv_path)
+    ingest = ingest_receipts(raw, table_path, csv_path, table_name=table_name)
     suites = {**reports.CORE_REPORTS, **reports.CUSTOMER_REPORTS}
     results, manifest = run_reports(ingest.table, suites, export_dir)
     insights = measures.key_insights(results)

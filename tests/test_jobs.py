@@ -143,7 +143,7 @@ def test_single_csv_keeps_text_exact(spark, out):
 
 def test_layout_table_skips_files_for_a_month(spark, out):
     table = entrypoints.layout_sales_table(spark, FOLDER)
-    full = spark.read.parquet(f"{spark.conf.get('storepulse.output.dir')}/tables/sales_laid_out")
+    full = spark.read.parquet(f"{spark.conf.get('storepulse.output.dir')}/layout/sales")
     month = full.where("sales_month = '2021-03'")
     plan = plan_text(month)
     assert "PartitionFilters: [isnotnull(sales_month" in plan and "2021-03" in plan

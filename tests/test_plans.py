@@ -51,6 +51,6 @@ def test_filters_reach_the_scan(spark):
     raw = entrypoints.read_receipt_export(spark, FOLDER).where("received_at >= '2023-01-01'")
     assert "GreaterThanOrEqual(received_at" in plan_text(raw)
     entrypoints.layout_sales_table(spark, FOLDER)
-    stored = spark.read.parquet(f"{spark.conf.get('storepulse.output.dir')}/tables/sales_laid_out")
+    stored = spark.read.parquet(f"{spark.conf.get('storepulse.output.dir')}/layout/sales")
     plan = plan_text(stored.where("branch = 'B000001' AND sales_month = '2021-03'"))
     assert "EqualTo(branch,B000001)" in plan and "PartitionFilters: [isnotnull(sales_month" in plan
