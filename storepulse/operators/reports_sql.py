@@ -368,3 +368,43 @@ w AS (SELECT *, SUM(rev) OVER (PARTITION BY d) AS drev FROM g)
 SELECT day_of_week, category, n AS transaction_count, {money_sql('rev')} AS total_revenue,
        {ratio_sql('rev', 'drev', 100)} AS share_pct
 FROM w ORDER BY d ASC NULLS FIRST, rev DESC, category ASC NULLS FIRST"""
+
+# The partner export's cleaned rows, as a common table expression named `partner_clean`.
+PARTNER_CLEAN_CTE = f"""
+partner_clean AS (
+  SELECT invoice_id, branch, city, unit_price * quantity AS total_revenue,
+         unit_price * quantity * profit_margin AS profit, rating
+  FROM (
+    SELECT CAST(txn_ref AS BIGINT) AS invoice_id,
+           {_present('store')} AS branch,
+           {_present('town')} AS city,
+           CAST(replace({_present('price')}, '$', '') AS DECIMAL(12,2)) AS unit_price,
+           CAST({_present('qty')} AS DECIMAL(10,3)) AS quantity,
+           CAST({_present('score')} AS DECIMAL(4,2)) AS rating,
+           CAST({_present('margin')} AS DECIMAL(5,4)) AS profit_margin
+    FROM partner_export
+    WHERE {_present('price')} IS NOT NULL AND {_present('qty')} IS NOT NULL
+  ) typed
+)"""
+
+PARTNER_BRANCH_PERFORMANCE_SQL = f"""WITH {PARTNER_CLEAN_CTE}
+SELECT branch, city, COUNT(*) AS transaction_count,
+       {money_sql('SUM(total_revenue)')} AS total_revenue,
+       {money_sql('SUM(profit)')} AS total_profit,
+       {ratio_sql('SUM(total_revenue)', 'COUNT(*)')} AS avg_basket_value,
+       {ratio_sql('SUM(rating)', 'COUNT(rating)')} AS avg_customer_rating
+FROM partner_clean GROUP BY branch, city
+ORDER BY total_revenue DESC NULLS LAST, branch ASC NULLS FIRST, city ASC NULLS FIRST"""
+
+COMBINED_RETAILER_BRANCH_PERFORMANCE_SQL = f"""WITH {CLEAN_RECEIPTS_CTE}, {PARTNER_CLEAN_CTE},
+both_sources AS (
+  SELECT 'own' AS source, branch, city, total_revenue, profit, rating FROM clean
+  UNION ALL
+  SELECT 'partner', branch, city, total_revenue, profit, rating FROM partner_clean
+)
+SELECT source, branch, city, COUNT(*) AS transaction_count,
+       {money_sql('SUM(total_revenue)')} AS total_revenue,
+       {money_sql('SUM(profit)')} AS total_profit,
+       {ratio_sql('SUM(rating)', 'COUNT(rating)')} AS avg_customer_rating
+FROM both_sources GROUP BY 1, 2, 3
+ORDER BY source, total_revenue DESC NULLS LAST, branch ASC NULLS FIRST, city ASC NULLS FIRST"""

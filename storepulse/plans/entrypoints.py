@@ -246,6 +246,11 @@ def partner_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_partner_export(tables.read_partner_export(spark, data_dir))
 
 
+def partner_branch_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The branch report over the partner retailer's cleaned rows alone."""
+    return reports.branch_performance(partner_sales(spark, data_dir))
+
+
 def combined_retailer_branch_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return roster.combined_retailer_branch_performance(
         sales(spark, data_dir), partner_sales(spark, data_dir)

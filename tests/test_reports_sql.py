@@ -52,6 +52,8 @@ STATED_IN_SQL = {
         "duplicate_receipt_rows",
         "branch_rating_leaders",
         "category_weekday_mix",
+        "partner_branch_performance",
+        "combined_retailer_branch_performance",
     )
 }
 
