@@ -52,13 +52,14 @@ def desc(name: str) -> Column:
     return F.col(name).desc_nulls_last()
 
 
-def with_one_row(grouped: DataFrame, total: DataFrame) -> DataFrame:
-    """Attach a one-row aggregate to every grouped row.
+def scalar_of(total: DataFrame) -> Column:
+    """A one-row, one-column aggregate as a scalar value usable in expressions.
 
-    The right side is a global aggregate, so it holds exactly one row whatever the
-    data size: broadcasting it is bounded, and the grouped side is never shuffled.
+    Spark runs it once as a scalar subquery and hands the value to every task, so
+    no join is planned; when the aggregate reads the same grouped rows as the outer
+    query, adaptive execution reuses their shuffle instead of scanning twice.
     """
-    return grouped.crossJoin(F.broadcast(total))
+    return total.scalar()
 
 
 RANK_SLICES = 64
@@ -202,11 +203,11 @@ def category_profitability(sales: DataFrame) -> DataFrame:
 def payment_method_trends(sales: DataFrame) -> DataFrame:
     """Transactions, share of all transactions and average value per payment method."""
     g = sales.groupBy("payment_method").agg(_n(), _rev())
-    total = g.agg(F.sum(_N).alias("_all"))
-    return with_one_row(g, total).select(
+    all_rows = scalar_of(g.agg(F.sum(_N)))
+    return g.select(
         "payment_method",
         F.col(_N).alias("transaction_count"),
-        ratio_half_up(F.col(_N), F.col("_all"), 100).alias("pct_of_all_transactions"),
+        ratio_half_up(F.col(_N), all_rows, 100).alias("pct_of_all_transactions"),
         mean_half_up(F.col(_REV), F.col(_N)).alias("avg_transaction_value"),
     ).orderBy(desc("transaction_count"), asc("payment_method"))
 
@@ -253,9 +254,10 @@ def underperforming_branches(sales: DataFrame, limit: int | None = 15) -> DataFr
     output. Largest shortfall first, then branch and city; `limit=None` keeps all.
     """
     t = sales.groupBy("branch", "city").agg(round_half_up(F.sum("total_revenue")).alias("_t"))
-    network = t.agg(F.sum("_t").alias("_total"), F.count(F.lit(1)).alias("_k"))
-    joined = with_one_row(t, network).where(F.col("_t") * F.col("_k") < F.col("_total"))
-    ordered = joined.orderBy(F.col("_t").asc(), asc("branch"), asc("city"))
+    network = scalar_of(t.agg(F.struct(F.sum("_t").alias("total"), F.count(F.lit(1)).alias("k"))))
+    joined = t.select("*", network["total"].alias("_total"), network["k"].alias("_k"))
+    below = joined.where(F.col("_t") * F.col("_k") < F.col("_total"))
+    ordered = below.orderBy(F.col("_t").asc(), asc("branch"), asc("city"))
     if limit is not None:
         ordered = ordered.limit(limit)
     gap = F.col("_t") * F.col("_k") - F.col("_total")

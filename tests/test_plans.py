@@ -40,11 +40,11 @@ def test_scan_reads_only_needed_columns(sales):
     assert set(f.split(":")[0] for f in schema.split(",")) == {"category", "unit_price", "quantity"}
 
 
-def test_one_row_side_is_the_only_broadcast(sales):
-    plan = plan_text(reports.underperforming_branches(sales))
-    assert "BroadcastNestedLoopJoin" in plan or "BroadcastExchange" in plan
-    plan = plan_text(breakdowns.payment_method_by_branch(sales))
-    assert "BroadcastNestedLoopJoin" not in plan
+@pytest.mark.parametrize("name", ["underperforming_branches", "payment_method_trends"])
+def test_network_totals_are_scalar_subqueries_not_joins(sales, name):
+    plan = plan_text(ALL[name](sales), "simple")
+    assert "Subquery" in plan
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
 def test_filters_reach_the_scan(spark):
