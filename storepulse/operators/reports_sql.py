@@ -119,11 +119,11 @@ ORDER BY profit_margin_pct DESC NULLS LAST, category ASC NULLS FIRST"""
 
 PAYMENT_METHOD_TRENDS_SQL = f"""WITH {CLEAN_RECEIPTS_CTE},
 g AS (SELECT payment_method, COUNT(*) AS n, SUM(total_revenue) AS rev FROM clean GROUP BY 1),
-t AS (SELECT SUM(n) AS total FROM g)
+t AS (SELECT *, (SELECT SUM(n) FROM g) AS total FROM g)
 SELECT payment_method, n AS transaction_count,
        {ratio_sql('n', 'total', 100)} AS pct_of_all_transactions,
        {ratio_sql('rev', 'n')} AS avg_transaction_value
-FROM g CROSS JOIN t
+FROM t
 ORDER BY transaction_count DESC, payment_method ASC NULLS FIRST"""
 
 DAY_OF_WEEK_PATTERN_SQL = f"""WITH {CLEAN_RECEIPTS_CTE}
@@ -142,11 +142,11 @@ ORDER BY city ASC NULLS FIRST, profit_rank_in_city ASC, branch ASC NULLS FIRST""
 
 _UNDERPERFORMING_BODY = f"""WITH {CLEAN_RECEIPTS_CTE},
 b AS (SELECT branch, city, ROUND(SUM(total_revenue), 2) AS t FROM clean GROUP BY branch, city),
-n AS (SELECT SUM(t) AS tt, COUNT(*) AS k FROM b)
+n AS (SELECT *, (SELECT SUM(t) FROM b) AS tt, (SELECT COUNT(*) FROM b) AS k FROM b)
 SELECT branch, city, CAST(t AS DECIMAL(38,2)) AS total_revenue,
        {ratio_sql('tt', 'k')} AS network_avg_revenue,
        {ratio_sql('t * k - tt', 'k')} AS revenue_gap_vs_avg
-FROM b CROSS JOIN n
+FROM n
 WHERE t * k < tt
 ORDER BY t ASC, branch ASC NULLS FIRST, city ASC NULLS FIRST"""
 
