@@ -45,7 +45,11 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(message)s")
-    spark = SparkSession.builder.appName(f"storepulse-{args.command}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"storepulse-{args.command}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     if args.command == "refresh":
         from storepulse.plans import jobs
         from storepulse.sources import tables
