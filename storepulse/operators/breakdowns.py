@@ -242,3 +242,36 @@ def category_weekday_mix(sales: DataFrame) -> DataFrame:
             "share_pct",
         )
     )
+
+
+def multi_line_baskets(sales: DataFrame) -> DataFrame:
+    """Invoices whose basket holds more than one distinct line: size, units, value.
+
+    A basket is an invoice at one branch on one sale day. Repeated copies of the
+    same line (exact copies and re-sends) count once here, so a re-sent single line
+    is not mistaken for a basket. Both steps are aggregates, reduced map-side.
+    """
+    line = [
+        "invoice_id", "branch", "city", "category", "unit_price", "quantity", "date",
+        "time", "payment_method", "rating", "profit_margin", "total_revenue",
+    ]
+    lines = sales.select(*line).distinct()
+    g = lines.groupBy("invoice_id", "branch", F.col("date").alias("sale_date")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("quantity").alias("units"),
+        F.sum("total_revenue").alias("_value"),
+        F.count_distinct("category").alias("categories"),
+    )
+    return (
+        g.where(F.col("lines") >= 2)
+        .select(
+            "invoice_id",
+            "branch",
+            "sale_date",
+            "lines",
+            "units",
+            round_half_up(F.col("_value")).alias("basket_value"),
+            "categories",
+        )
+        .orderBy(desc("basket_value"), "invoice_id", asc("branch"), asc("sale_date"))
+    )

@@ -408,3 +408,14 @@ SELECT source, branch, city, COUNT(*) AS transaction_count,
        {ratio_sql('SUM(rating)', 'COUNT(rating)')} AS avg_customer_rating
 FROM both_sources GROUP BY 1, 2, 3
 ORDER BY source, total_revenue DESC NULLS LAST, branch ASC NULLS FIRST, city ASC NULLS FIRST"""
+
+MULTI_LINE_BASKETS_SQL = f"""WITH {CLEAN_RECEIPTS_CTE},
+lines AS (SELECT DISTINCT invoice_id, branch, city, category, unit_price, quantity, date, time,
+                 payment_method, rating, profit_margin, total_revenue FROM clean)
+SELECT invoice_id, branch, date AS sale_date, COUNT(*) AS lines,
+       CAST(SUM(quantity) AS DECIMAL(20,3)) AS units,
+       {money_sql('SUM(total_revenue)')} AS basket_value,
+       COUNT(DISTINCT category) AS categories
+FROM lines GROUP BY invoice_id, branch, date
+HAVING COUNT(*) >= 2
+ORDER BY basket_value DESC, invoice_id, branch ASC NULLS FIRST, sale_date ASC NULLS FIRST"""

@@ -204,6 +204,10 @@ def category_weekday_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.category_weekday_mix(sales(spark, data_dir))
 
 
+def multi_line_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.multi_line_baskets(sales(spark, data_dir))
+
+
 def payment_method_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.payment_method_by_branch(sales(spark, data_dir))
 

@@ -54,6 +54,7 @@ STATED_IN_SQL = {
         "category_weekday_mix",
         "partner_branch_performance",
         "combined_retailer_branch_performance",
+        "multi_line_baskets",
     )
 }
 
