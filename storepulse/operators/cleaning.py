@@ -7,6 +7,8 @@ and profit have to be derived. Everything is one narrow stage: no shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -136,7 +138,19 @@ def type_rows(kept: DataFrame, strict: bool = True, collation: str | None = None
     return with_money.select(*FACT_COLUMNS, *extra)
 
 
-def clean_receipts(raw: DataFrame, strict: bool = True, collation: str | None = None) -> DataFrame:
+def malformed(raw: DataFrame) -> Column:
+    """True when a row holds present price, quantity, date, rating or margin text that
+    does not parse (markers and nulls are missing, not malformed); never null."""
+    flags = []
+    for src, parse, _ in _PARSED.values():
+        text = null_if_missing(F.col(src))
+        flags.append(text.isNotNull() & parse(text).isNull())
+    return F.coalesce(reduce(lambda a, b: a | b, flags), F.lit(False))
+
+
+def clean_receipts(
+    raw: DataFrame, strict: bool = True, collation: str | None = None, on_error: str = "raise"
+) -> DataFrame:
     """Raw export rows to typed sales rows.
 
     Turns missing-value markers into nulls (a no-op on already scanned rows), drops
@@ -148,17 +162,30 @@ def clean_receipts(raw: DataFrame, strict: bool = True, collation: str | None =
     `UNICODE_CI_AI` makes branch, city, category and payment method compare (and so
     group) case- or accent-insensitively, as a relational database with such a
     default collation would.
+
+    `on_error="raise"` (the default) fails the job on a kept row with unparsable
+    text; `on_error="drop"` drops such rows instead, and `cleaning_audit` and
+    `quarantine_rejected_rows` with the same setting count and keep them.
     """
+    if on_error not in ("raise", "drop"):
+        raise ValueError(f"on_error must be 'raise' or 'drop', not {on_error!r}")
     scanned = raw.withColumns(
         {c: null_if_missing(F.col(c)) for c in RAW_TEXT_COLUMNS if c in raw.columns}
     )
     kept = scanned.where(F.col("unit_price").isNotNull() & F.col("quantity").isNotNull())
+    if on_error == "drop":
+        kept = kept.where(~malformed(kept))
     return type_rows(kept, strict, collation)
 
 
-def cleaning_audit(raw: DataFrame) -> DataFrame:
-    """One row: rows read, kept and dropped by the cleaning step (zeros when empty)."""
+def cleaning_audit(raw: DataFrame, on_error: str = "raise") -> DataFrame:
+    """One row: rows read, kept and dropped by the cleaning step (zeros when empty).
+
+    With `on_error="drop"`, rows dropped for unparsable values count as dropped.
+    """
     dropped = is_missing(F.col("unit_price")) | is_missing(F.col("quantity"))
+    if on_error == "drop":
+        dropped = dropped | malformed(raw)
     counts = raw.agg(
         F.count(F.lit(1)).alias("rows_read"), F.count_if(dropped).alias("rows_dropped")
     )
@@ -169,16 +196,22 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_rejected_rows(raw: DataFrame) -> DataFrame:
-    """Rows the cleaning drops, with all raw columns and why they were dropped."""
+def quarantine_rejected_rows(raw: DataFrame, on_error: str = "raise") -> DataFrame:
+    """Rows the cleaning drops, with all raw columns and why they were dropped.
+
+    With `on_error="drop"`, rows dropped for unparsable values are kept here too,
+    with the reason 'unparsable_value'.
+    """
     no_price = is_missing(F.col("unit_price"))
     no_quantity = is_missing(F.col("quantity"))
+    bad = malformed(raw) if on_error == "drop" else F.lit(False)
     reason = (
         F.when(no_price & no_quantity, "missing_price_and_quantity")
         .when(no_price, "missing_price")
-        .otherwise("missing_quantity")
+        .when(no_quantity, "missing_quantity")
+        .otherwise("unparsable_value")
     )
-    return raw.where(no_price | no_quantity).select(*raw.columns, reason.alias("reason"))
+    return raw.where(no_price | no_quantity | bad).select(*raw.columns, reason.alias("reason"))
 
 
 def conform_partner_columns(partner: DataFrame, mapping: dict[str, str] = PARTNER_COLUMN_MAP) -> DataFrame:

@@ -43,12 +43,13 @@ class CleaningCounts:
         )
 
 
-def validate_and_count(raw: DataFrame) -> CleaningCounts:
+def validate_and_count(raw: DataFrame, on_error: str = "raise") -> CleaningCounts:
     """One pass over the raw rows: audit counts and a check of every kept value.
 
     Runs before anything is replaced, so a present unparsable date or number on a
     kept row fails the job while the previous table stays in place. Only the
-    checked columns are scanned.
+    checked columns are scanned. With `on_error="drop"` such rows are counted as
+    dropped instead.
     """
     dropped = is_missing(F.col("unit_price")) | is_missing(F.col("quantity"))
     kept = ~dropped
@@ -69,11 +70,16 @@ def validate_and_count(raw: DataFrame) -> CleaningCounts:
         F.count_if(bad_number("quantity", cleaning.QUANTITY_TYPE)).alias("bad_quantity"),
         F.count_if(bad_number("rating", cleaning.RATING_TYPE)).alias("bad_rating"),
         F.count_if(bad_number("profit_margin", cleaning.MARGIN_TYPE)).alias("bad_margin"),
+        F.count_if(kept & cleaning.malformed(raw)).alias("malformed"),
     ).first()
     bad = {k: row[k] for k in ("bad_date", "bad_price", "bad_quantity", "bad_rating", "bad_margin")}
-    if any(bad.values()):
+    if on_error == "drop":
+        dropped = row["dropped"] + row["malformed"]
+    elif any(bad.values()):
         raise ValueError(f"kept rows hold unparsable values: {bad}")
-    counts = CleaningCounts(row["read"], row["read"] - row["dropped"], row["dropped"])
+    else:
+        dropped = row["dropped"]
+    counts = CleaningCounts(row["read"], row["read"] - dropped, dropped)
     log.info(
         "cleaned: %d rows read, %d kept, %d dropped for missing price or quantity",
         counts.rows_read,
@@ -96,6 +102,7 @@ def ingest_receipts(
     table_name: str | None = SALES_TABLE,
     audit_path: str | None = None,
     quarantine_path: str | None = None,
+    on_error: str = "raise",
 ) -> IngestResult:
     """Clean the raw export and replace the sales fact table (laid out for skipping).
 
@@ -104,11 +111,11 @@ def ingest_receipts(
     the reason, beside the fact table.
     """
     spark = raw.sparkSession
-    counts = validate_and_count(raw)
-    clean = cleaning.clean_receipts(raw).select(*FACT_WITH_LANDING_COLUMNS)
+    counts = validate_and_count(raw, on_error)
+    clean = cleaning.clean_receipts(raw, on_error=on_error).select(*FACT_WITH_LANDING_COLUMNS)
     table = sinks.write_laid_out_table(clean, table_path, table_name)
     if quarantine_path:
-        sinks.write_table(cleaning.quarantine_rejected_rows(raw), quarantine_path)
+        sinks.write_table(cleaning.quarantine_rejected_rows(raw, on_error), quarantine_path)
     if csv_path:
         sinks.write_csv_folder(table, csv_path)
     if audit_path:

@@ -279,3 +279,19 @@ def test_collation_merges_case_variants(spark, raw):
     exact = reports.high_revenue_cities(cleaning.clean_receipts(shouted))
     folded = reports.high_revenue_cities(cleaning.clean_receipts(shouted, collation="UTF8_LCASE"))
     assert exact.count() == 4 and folded.count() == 3
+
+
+def test_drop_policy_counts_and_keeps_malformed_rows(spark, scratch):
+    # Made-up rows: one kept row has an impossible date, one a junk rating.
+    text = "\n".join(
+        [HEADER, _line(1, "$1.00", "1", "05/01/19"), _line(2, "$1.00", "1", "31/02/19"),
+         _line(3, "$2.00", "2", "06/01/19").replace(",5.0,", ",five,"), _line(4, "", "1", "05/01/19")]
+    ) + "\n"
+    raw = read_receipt_csv(spark, write_edge_csv(os.path.join(scratch, "drop-policy"), text))
+    kept = rows(cleaning.clean_receipts(raw, on_error="drop").select("invoice_id"))
+    assert kept == [(1,)]
+    assert rows(cleaning.cleaning_audit(raw, on_error="drop")) == [(4, 1, 3)]
+    reasons = sorted(rows(cleaning.quarantine_rejected_rows(raw, on_error="drop").select("invoice_id", "reason")))
+    assert reasons == [("2", "unparsable_value"), ("3", "unparsable_value"), ("4", "missing_price")]
+    with pytest.raises(PySparkException, match="unparsable"):
+        cleaning.clean_receipts(raw).collect()

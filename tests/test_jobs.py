@@ -153,3 +153,21 @@ def test_layout_table_skips_files_for_a_month(spark, out):
 def test_adhoc_sql(spark):
     out = entrypoints.adhoc_sales_sql(spark, FOLDER, "SELECT COUNT(*) AS n FROM sales")
     assert rows(out) == [(entrypoints.clean_receipts(spark, FOLDER).count(),)]
+
+
+def test_ingest_can_drop_malformed_rows(spark, raw, out):
+    # Made-up defect: one kept row gets an impossible sale date.
+    from pyspark.sql import functions as F
+
+    victim = raw.where("unit_price IS NOT NULL AND quantity IS NOT NULL").first()["invoice_id"]
+    broken = raw.withColumn(
+        "date", F.when(F.col("invoice_id") == victim, F.lit("31/02/21")).otherwise(F.col("date"))
+    )
+    result = jobs.ingest_receipts(
+        broken, f"{out}/dropping", table_name=None, on_error="drop", quarantine_path=f"{out}/dropping_q"
+    )
+    clean = cleaning.clean_receipts(broken, on_error="drop")
+    assert multiset(result.table) == multiset(clean.select(*FACT_WITH_LANDING_COLUMNS))
+    assert result.counts.rows_read == result.counts.rows_kept + result.counts.rows_dropped
+    reasons = spark.read.parquet(f"{out}/dropping_q").where(F.col("invoice_id") == victim)
+    assert "unparsable_value" in {r["reason"] for r in reasons.collect()}
