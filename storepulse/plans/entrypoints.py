@@ -383,7 +383,9 @@ def ingest_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_partner_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the partner export as the `partner_sales` table; return the table."""
     result = jobs.ingest_partner_export(
-        tables.read_partner_export(spark, data_dir), _out(spark, "partner", "partner_sales")
+        tables.read_partner_export(spark, data_dir),
+        _out(spark, "partner", "partner_sales"),
+        audit_path=_out(spark, "partner", "audit"),
     )
     return result.table
 

@@ -124,13 +124,23 @@ def ingest_receipts(
 
 
 def ingest_partner_export(
-    partner: DataFrame, table_path: str, table_name: str | None = PARTNER_SALES_TABLE
+    partner: DataFrame,
+    table_path: str,
+    table_name: str | None = PARTNER_SALES_TABLE,
+    audit_path: str | None = None,
+    on_error: str = "raise",
 ) -> IngestResult:
-    """Map the partner export onto the standard layout, clean it and replace its table."""
+    """Map the partner export onto the standard layout, clean it and replace its table.
+
+    Validation runs before the table is replaced, as for the own export; the counts
+    of rows read, kept and dropped are logged and, if asked, written as an audit row.
+    """
     conformed = cleaning.conform_partner_columns(partner)
-    counts = validate_and_count(conformed)
-    clean = cleaning.clean_receipts(conformed)
+    counts = validate_and_count(conformed, on_error)
+    clean = cleaning.clean_receipts(conformed, on_error=on_error)
     table = sinks.write_table(clean, table_path, table_name)
+    if audit_path:
+        counts.as_frame(partner.sparkSession).coalesce(1).write.mode("overwrite").parquet(audit_path)
     return IngestResult(table, counts)
 
 
