@@ -18,3 +18,27 @@ def test_show_prints_a_dataset():
     )
     assert result.returncode == 0, result.stderr[-2000:]
     assert "total_units_sold" in result.stdout
+
+
+def test_stream_ingest_once_appends_every_clean_row(spark, scratch):
+    import pyarrow.parquet as pq
+
+    from storepulse.operators import cleaning
+    from storepulse.streaming import receipts
+
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    table = pq.read_table(os.path.join(data_dir("sf0.001"), "receipt_export.parquet"))
+    landing = os.path.join(scratch, "cli-landing")
+    os.makedirs(landing, exist_ok=True)
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), os.path.join(landing, "part-0.parquet"))
+    pq.write_table(table.slice(half), os.path.join(landing, "part-1.parquet"))
+    out = os.path.join(scratch, "cli-stream")
+    result = subprocess.run(
+        [sys.executable, "-m", "storepulse", "stream-ingest", "--once", "--landing", landing,
+         "--table", f"{out}/fact", "--audit", f"{out}/audit", "--checkpoint", f"{out}/cp"],
+        cwd=root, capture_output=True, text=True, timeout=600,
+    )
+    assert result.returncode == 0, result.stderr[-2000:]
+    raw = spark.read.parquet(os.path.join(data_dir("sf0.001"), "receipt_export.parquet"))
+    assert receipts.read_ingested(spark, f"{out}/fact").count() == cleaning.clean_receipts(raw).count()
