@@ -54,3 +54,15 @@ def test_filters_reach_the_scan(spark):
     stored = spark.read.parquet(f"{spark.conf.get('storepulse.output.dir')}/layout/sales")
     plan = plan_text(stored.where("branch = 'B000001' AND sales_month = '2021-03'"))
     assert "EqualTo(branch,B000001)" in plan and "PartitionFilters: [isnotnull(sales_month" in plan
+
+
+def test_layout_uses_an_adaptive_rebalance(spark):
+    from storepulse.sources import sinks
+
+    plan = plan_text(sinks.lay_out(entrypoints.sales(spark, FOLDER)), "simple")
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan and "rangepartitioning" not in plan
+
+
+def test_duplicate_search_shuffles_a_hash_first(spark):
+    plan = plan_text(entrypoints.duplicate_receipt_rows(spark, FOLDER), "simple")
+    assert "xxhash64" in plan and "LeftSemi" in plan
