@@ -275,3 +275,27 @@ def multi_line_baskets(sales: DataFrame) -> DataFrame:
         )
         .orderBy(desc("basket_value"), "invoice_id", asc("branch"), asc("sale_date"))
     )
+
+
+def category_price_trend(sales: DataFrame) -> DataFrame:
+    """Per category and month: average shelf price and realised revenue per unit.
+
+    The pricing view: `avg_unit_price` is the plain mean of prices over rows;
+    `revenue_per_unit` weighs by units sold (revenue sum over units sum, null when
+    units sum to zero), so a gap between them shows where volume sells cheap or dear.
+    """
+    g = sales.groupBy("category", _month()).agg(
+        F.count(F.lit(1)).alias("transaction_count"),
+        F.sum("quantity").alias("total_units_sold"),
+        F.sum("unit_price").alias("_ps"),
+        F.count("unit_price").alias("_pn"),
+        F.sum("total_revenue").alias("_rev"),
+    )
+    return g.select(
+        "category",
+        "sales_month",
+        "transaction_count",
+        "total_units_sold",
+        mean_half_up(F.col("_ps"), F.col("_pn")).alias("avg_unit_price"),
+        ratio_half_up(F.col("_rev"), F.col("total_units_sold")).alias("revenue_per_unit"),
+    ).orderBy(asc("category"), asc("sales_month"))

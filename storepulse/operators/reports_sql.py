@@ -419,3 +419,11 @@ SELECT invoice_id, branch, date AS sale_date, COUNT(*) AS lines,
 FROM lines GROUP BY invoice_id, branch, date
 HAVING COUNT(*) >= 2
 ORDER BY basket_value DESC, invoice_id, branch ASC NULLS FIRST, sale_date ASC NULLS FIRST"""
+
+CATEGORY_PRICE_TREND_SQL = f"""WITH {CLEAN_RECEIPTS_CTE}
+SELECT category, strftime(date, '%Y-%m') AS sales_month, COUNT(*) AS transaction_count,
+       CAST(SUM(quantity) AS DECIMAL(20,3)) AS total_units_sold,
+       {ratio_sql('SUM(unit_price)', 'COUNT(unit_price)')} AS avg_unit_price,
+       {ratio_sql('SUM(total_revenue)', 'SUM(quantity)')} AS revenue_per_unit
+FROM clean GROUP BY 1, 2
+ORDER BY category ASC NULLS FIRST, sales_month ASC NULLS FIRST"""

@@ -240,6 +240,11 @@ def category_weekday_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.category_weekday_mix(sales(spark, data_dir))
 
 
+def category_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category and month: average shelf price and realised revenue per unit."""
+    return breakdowns.category_price_trend(sales(spark, data_dir))
+
+
 def multi_line_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices whose basket holds more than one distinct line: size, units, value."""
     return breakdowns.multi_line_baskets(sales(spark, data_dir))

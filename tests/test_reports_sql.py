@@ -55,6 +55,7 @@ STATED_IN_SQL = {
         "partner_branch_performance",
         "combined_retailer_branch_performance",
         "multi_line_baskets",
+        "category_price_trend",
     )
 }
 
