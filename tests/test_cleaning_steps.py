@@ -153,3 +153,16 @@ def test_named_tables_read_back_the_clean_rows(spark):
 def test_partner_ingest_loads_its_own_table(spark):
     loaded = entrypoints.ingest_partner_export(spark, ODD)
     assert multiset(rows(loaded)) == multiset(rows(entrypoints.partner_sales(spark, ODD)))
+
+
+def test_column_missing_profile_matches_sql_for_every_column(spark, duck):
+    got = sorted(rows(entrypoints.column_missing_profile(spark, ODD)))
+    parts = []
+    for name, kind, *_ in duck.sql("DESCRIBE receipt_export").fetchall():
+        tokens = f"COUNT(*) FILTER (WHERE \"{name}\" IN {TOKENS})" if kind == "VARCHAR" else "0"
+        parts.append(
+            f"SELECT '{name}', COUNT(*) FILTER (WHERE \"{name}\" IS NULL), {tokens}, "
+            f"COUNT(*) - COUNT(*) FILTER (WHERE \"{name}\" IS NULL) - {tokens} FROM receipt_export"
+        )
+    expected = sorted(duck.sql(" UNION ALL ".join(parts)).fetchall())
+    assert got == expected
