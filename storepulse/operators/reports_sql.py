@@ -427,3 +427,15 @@ SELECT category, strftime(date, '%Y-%m') AS sales_month, COUNT(*) AS transaction
        {ratio_sql('SUM(total_revenue)', 'SUM(quantity)')} AS revenue_per_unit
 FROM clean GROUP BY 1, 2
 ORDER BY category ASC NULLS FIRST, sales_month ASC NULLS FIRST"""
+
+BRANCH_COHORT_PERFORMANCE_SQL = f"""WITH {CLEAN_RECEIPTS_CTE},
+y AS (SELECT branch, year(date) AS sale_year, COUNT(*) AS n, SUM(total_revenue) AS rev
+      FROM clean WHERE date IS NOT NULL GROUP BY 1, 2),
+g AS (SELECT year(r.opened_on) AS cohort_year, y.sale_year, COUNT(*) AS branches,
+             SUM(y.n) AS transaction_count, SUM(y.rev) AS rev
+      FROM y JOIN branch_roster r ON y.branch = r.branch GROUP BY 1, 2),
+p AS (SELECT *, LAG(rev) OVER (PARTITION BY cohort_year ORDER BY sale_year) AS prev FROM g)
+SELECT CAST(cohort_year AS INTEGER) AS cohort_year, CAST(sale_year AS INTEGER) AS sale_year,
+       branches, CAST(transaction_count AS BIGINT) AS transaction_count,
+       {money_sql('rev')} AS total_revenue, {ratio_sql('rev - prev', 'prev', 100)} AS growth_pct
+FROM p ORDER BY cohort_year, sale_year"""

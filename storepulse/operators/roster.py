@@ -9,7 +9,7 @@ when it measures one side small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions.numeric import mean_half_up, ratio_half_up, round_half_up
@@ -134,3 +134,41 @@ def combined_retailer_branch_performance(own: DataFrame, partner: DataFrame) ->
         round_half_up(F.col("_profit")).alias("total_profit"),
         mean_half_up(F.col("_rs"), F.col("_rn")).alias("avg_customer_rating"),
     ).orderBy(asc("source"), F.col("total_revenue").desc_nulls_last(), asc("branch"), asc("city"))
+
+
+def branch_cohort_performance(sales: DataFrame, roster: DataFrame) -> DataFrame:
+    """Revenue per branch opening-year cohort and sale year, with year-over-year growth.
+
+    Compares new and mature stores: registered branches are grouped by the year they
+    opened; sales are reduced to (branch, sale year) before meeting the roster.
+    Rows without a sale date or a registered branch are left out. Growth compares
+    a cohort's revenue with its previous sale year that has rows.
+    """
+    yearly = (
+        sales.where(F.col("date").isNotNull())
+        .groupBy("branch", F.year("date").alias("sale_year"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("total_revenue").alias("_rev"))
+    )
+    cohorts = roster.select("branch", F.year("opened_on").alias("cohort_year"))
+    g = (
+        yearly.join(cohorts, "branch")
+        .groupBy("cohort_year", "sale_year")
+        .agg(
+            F.count(F.lit(1)).alias("branches"),
+            F.sum("_n").alias("transaction_count"),
+            F.sum("_rev").alias("_rev"),
+        )
+    )
+    prev = F.lag("_rev").over(Window.partitionBy("cohort_year").orderBy("sale_year"))
+    return (
+        g.select("*", prev.alias("_prev"))
+        .select(
+            "cohort_year",
+            "sale_year",
+            "branches",
+            "transaction_count",
+            round_half_up(F.col("_rev")).alias("total_revenue"),
+            ratio_half_up(F.col("_rev") - F.col("_prev"), F.col("_prev"), 100).alias("growth_pct"),
+        )
+        .orderBy("cohort_year", "sale_year")
+    )

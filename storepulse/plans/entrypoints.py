@@ -293,6 +293,13 @@ def sales_after_branch_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def branch_cohort_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per branch opening-year cohort and sale year, with year-over-year growth."""
+    return roster.branch_cohort_performance(
+        sales(spark, data_dir), tables.read_branch_roster(spark, data_dir)
+    )
+
+
 def partner_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partner retailer's cleaned rows in the standard layout."""
     return cleaning.clean_partner_export(tables.read_partner_export(spark, data_dir))

@@ -56,6 +56,7 @@ STATED_IN_SQL = {
         "combined_retailer_branch_performance",
         "multi_line_baskets",
         "category_price_trend",
+        "branch_cohort_performance",
     )
 }
 
