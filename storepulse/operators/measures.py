@@ -77,7 +77,9 @@ def volume_vs_margin(sales: DataFrame) -> DataFrame:
         F.sum("profit").alias("_profit"),
         F.sum("total_revenue").alias("_rev"),
     )
-    exact_margin = F.when(F.col("_rev") != 0, F.col("_profit") / F.col("_rev"))
+    # Whole millionths divide without the rounding that a decimal quotient has after a few places.
+    profit, revenue = ((F.col(c) * 1_000_000).cast("double") for c in ("_profit", "_rev"))
+    exact_margin = F.when(F.col("_rev") != 0, F.round(profit / revenue, 15))
     ranked = g.select(
         "*",
         F.rank().over(Window.orderBy(F.col("total_units_sold").desc_nulls_last())).alias("units_rank"),

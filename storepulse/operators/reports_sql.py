@@ -286,7 +286,7 @@ ORDER BY g.branch"""
 
 BRANCH_CITY_CONFLICTS_SQL = f"""
 SELECT r.branch, r.city AS registered_city, e.city AS receipt_city, COUNT(*) AS rows
-FROM (SELECT "Branch" AS branch, {_present('"City"')} AS city FROM receipt_export) e
+FROM (SELECT "Branch" AS branch, "City" AS city FROM receipt_export) e
 JOIN branch_roster r ON e.branch = r.branch
 WHERE e.city IS DISTINCT FROM r.city
 GROUP BY 1, 2, 3 ORDER BY branch, receipt_city ASC NULLS FIRST"""

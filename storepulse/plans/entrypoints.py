@@ -275,7 +275,7 @@ def revenue_per_floor_area(spark: SparkSession, data_dir: str) -> DataFrame:
 def branch_city_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registered branches whose receipts name another city, with row counts."""
     return roster.branch_city_conflicts(
-        tables.read_receipt_export(spark, data_dir), tables.read_branch_roster(spark, data_dir)
+        tables.read_table(spark, data_dir, tables.RECEIPT_EXPORT), tables.read_branch_roster(spark, data_dir)
     )
 
 
@@ -446,6 +446,12 @@ def _ingest(spark: SparkSession, data_dir: str, area: str, table_name: str | Non
     return result.table
 
 
+def _fact_table(spark: SparkSession, data_dir: str, area: str) -> DataFrame:
+    """The fact table alone, for jobs that only report on it."""
+    raw = tables.read_table(spark, data_dir, tables.RECEIPT_EXPORT)
+    return jobs.ingest_receipts(raw, _out(spark, area, "sales"), table_name=None).table
+
+
 def ingest_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, validate and load the export as the `sales` table; return the table."""
     return _ingest(spark, data_dir, "ingest", jobs.SALES_TABLE)
@@ -463,25 +469,25 @@ def ingest_partner_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_core_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten core sales reports, exported as <report_name>.csv."""
-    fact = _ingest(spark, data_dir, "core_reports", None)
+    fact = _fact_table(spark, data_dir, "core_reports")
     return jobs.refresh_core_reports(fact, _out(spark, "core_reports", "exports"))[1]
 
 
 def refresh_customer_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four customer-trend reports, exported as <report_name>.csv."""
-    fact = _ingest(spark, data_dir, "customer_reports", None)
+    fact = _fact_table(spark, data_dir, "customer_reports")
     return jobs.refresh_customer_reports(fact, _out(spark, "customer_reports", "exports"))[1]
 
 
 def export_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both suites exported; one manifest row per file."""
-    fact = _ingest(spark, data_dir, "report_files", None)
+    fact = _fact_table(spark, data_dir, "report_files")
     return jobs.export_report_files(fact, _out(spark, "report_files", "exports"))
 
 
 def dashboard_measure_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each dashboard measure as a one-row <measure_name>.csv; return them all."""
-    fact = _ingest(spark, data_dir, "measures", None)
+    fact = _fact_table(spark, data_dir, "measures")
     return jobs.dashboard_measure_exports(fact, _out(spark, "measures", "exports"))
 
 
@@ -524,8 +530,12 @@ def adhoc_sales_sql(spark: SparkSession, data_dir: str, text: str = DEFAULT_ADHO
 
 
 def _stream_run(spark: SparkSession, data_dir: str, name: str):
-    """Raw stream over the folder's export file, plus fresh sink and checkpoint folders."""
-    raw = streams.read_receipt_stream(spark, data_dir, file_glob=f"{tables.RECEIPT_EXPORT}.parquet")
+    """Raw stream over the export, one file or a folder of parts, plus fresh sink and checkpoint folders."""
+    table = tables.table_path(data_dir, tables.RECEIPT_EXPORT)
+    if sinks.is_folder(spark, table):
+        raw = streams.read_receipt_stream(spark, table)
+    else:
+        raw = streams.read_receipt_stream(spark, data_dir, file_glob=f"{tables.RECEIPT_EXPORT}.parquet")
     sink = locations.new_run_dir(_out(spark, "streams", name))
     checkpoint = locations.new_run_dir(f"{locations.checkpoint_root(spark)}/streams/{name}")
     return raw, sink, checkpoint

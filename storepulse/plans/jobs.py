@@ -246,4 +246,7 @@ def run_full_refresh(
 def run_sql(spark: SparkSession, sales: DataFrame, text: str, args: dict | None = None) -> DataFrame:
     """Run analyst SQL over the fact table, visible to the query as `sales`."""
     sales.createOrReplaceTempView(SALES_TABLE)
-    return spark.sql(text, args or None)
+    try:
+        return spark.sql(text, args or None)
+    finally:
+        spark.catalog.dropTempView(SALES_TABLE)

@@ -2,8 +2,9 @@
 
 Both come from the session so a cluster can point them at shared storage:
 
-- `storepulse.output.dir`: tables, exports and stream sinks. When unset, a
-  `storepulse` folder inside `spark.sql.warehouse.dir`.
+- `spark.storepulse.output.dir`: tables, exports and stream sinks. When unset, a
+  `storepulse` folder inside `spark.sql.warehouse.dir`, which must then be shared
+  storage unless Spark runs on one machine.
 - `spark.checkpoint.dir`: staging files, stream checkpoints and lineage cuts. When
   unset (as in local runs), `_checkpoints` inside the output folder is set on the
   session.
@@ -15,7 +16,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-OUTPUT_DIR_KEY = "storepulse.output.dir"
+OUTPUT_DIR_KEY = "spark.storepulse.output.dir"
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
@@ -24,7 +25,11 @@ def output_root(spark: SparkSession) -> str:
     explicit = spark.conf.get(OUTPUT_DIR_KEY, None)
     if explicit:
         return explicit.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/storepulse"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    on_one_machine = spark.sparkContext.master.startswith("local")
+    if not on_one_machine and (warehouse.startswith("file:") or "://" not in warehouse):
+        raise ValueError(f"set {OUTPUT_DIR_KEY} to shared storage; {warehouse} is local to each machine")
+    return warehouse + "/storepulse"
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -7,6 +7,9 @@ same on local disks, HDFS and object stores.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -70,15 +73,16 @@ def _hadoop_path(spark: SparkSession, path: str):
 def export_single_csv(df: DataFrame, target_file: str, staging_dir: str) -> int:
     """Write an ordered result as exactly one headered CSV file; return its row count.
 
-    The rows keep the frame's order: the sort runs distributed, then one task writes
-    the already ordered partitions into a folder under `staging_dir`, made here for
-    this file, and the single part file replaces `target_file`. Exports are
+    The rows keep the frame's order: they are numbered where they were sorted, and the
+    one writing task sorts by these numbers, in whatever order partitions reach it. It
+    writes into a folder under `staging_dir`, made here for this file, and the single part file replaces `target_file`. Exports are
     report-sized (aggregates), not fact-sized.
     """
     spark = df.sparkSession
     obs = Observation()
     counted = plain_decimals(df).observe(obs, F.count(F.lit(1)).alias("rows"))
-    counted.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(staging_dir)
+    numbered = counted.withColumn("_order", F.monotonically_increasing_id())
+    numbered.repartition(1).sortWithinPartitions("_order").drop("_order").write.mode("overwrite").options(**CSV_OPTIONS).csv(staging_dir)
     staging, fs = _hadoop_path(spark, staging_dir)
     parts = [s.getPath() for s in fs.listStatus(staging) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:
@@ -98,6 +102,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when `path` is a folder rather than a file."""
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.getFileStatus(p).isDirectory())
+
+
 def read_parquet_or_empty(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:
     """Parquet rows at `path` with a fixed schema; no rows when nothing was written yet."""
     if path_exists(spark, path):
@@ -112,23 +122,54 @@ def remove_run_dir(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def _new_version(path: str) -> str:
+    """A folder for the next version of a table; names sort by time."""
+    return f"{path.rstrip('/')}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """The folder of the latest version of the table at `path` that was written completely."""
+    folder, fs = _hadoop_path(spark, path)
+    versions = [str(s.getPath()) for s in fs.listStatus(folder)] if fs.exists(folder) else []
+    complete = [v for v in versions if "/version-" in v and path_exists(spark, f"{v}/_SUCCESS")]
+    if not complete:
+        raise FileNotFoundError(f"no complete table version in {path}")
+    return max(complete)
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The table at `path` as its last complete write left it."""
+    return spark.read.parquet(current_version(spark, path))
+
+
 def write_table(df: DataFrame, path: str, name: str | None = None) -> DataFrame:
-    """Replace a Parquet table at `path` and (re)register it under `name`."""
-    df.write.mode("overwrite").parquet(path)
+    """Write a new version of the table at `path` and (re)register it under `name`.
+
+    Earlier versions stay as they are, so running readers keep their files and a write
+    that fails changes nothing; the storage's own retention clears them.
+    """
+    version = _new_version(path)
+    df.write.parquet(version)
     spark = df.sparkSession
     if name:
-        register_table(spark, name, path)
-        return spark.table(name)
-    return spark.read.parquet(path)
+        register_table(spark, name, version)
+    return spark.read.parquet(version)
 
 
 def register_table(spark: SparkSession, name: str, path: str) -> None:
-    """Point the catalog name at the Parquet folder (an external table)."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source="parquet")
-    spark.sql(f"REFRESH TABLE {name}")
-    if any(c.isPartition for c in spark.catalog.listColumns(name)):
-        spark.sql(f"MSCK REPAIR TABLE {name}")
+    """Point the catalog name at the Parquet folder (an external table).
+
+    The name is qualified, so a temporary view of that name is left alone, and a table
+    that keeps its own data is never dropped.
+    """
+    table = f"spark_catalog.{spark.catalog.currentDatabase()}.{name}"
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType == "MANAGED":
+            raise ValueError(f"{table} is a managed table and is not replaced")
+        spark.sql(f"DROP TABLE {table}")
+    spark.catalog.createTable(table, path=path, source="parquet")
+    if any(c.isPartition for c in spark.catalog.listColumns(table)):
+        spark.sql(f"MSCK REPAIR TABLE {table}")
 
 
 def lay_out(df: DataFrame) -> DataFrame:
@@ -147,15 +188,13 @@ def lay_out(df: DataFrame) -> DataFrame:
 
 
 def write_laid_out_table(df: DataFrame, path: str, name: str | None = None) -> DataFrame:
-    """Replace the fact table at `path`, stored by month folders and clustered files."""
-    lay_out(df).write.mode("overwrite").partitionBy(LAYOUT_PARTITION).parquet(path)
+    """As `write_table`, stored by month folders and clustered files."""
+    version = _new_version(path)
+    lay_out(df).write.partitionBy(LAYOUT_PARTITION).parquet(version)
     spark = df.sparkSession
     if name:
-        register_table(spark, name, path)
-        table = spark.table(name)
-    else:
-        table = spark.read.parquet(path)
-    return table.select(*df.columns)
+        register_table(spark, name, version)
+    return spark.read.parquet(version).select(*df.columns)
 
 
 def write_jdbc(

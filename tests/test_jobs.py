@@ -45,7 +45,7 @@ def test_ingest_writes_table_csv_and_audit(spark, raw, expected, out):
     audit = rows(spark.read.parquet(f"{out}/audit"))
     assert audit == rows(cleaning.cleaning_audit(raw))
     assert (result.counts.rows_read, result.counts.rows_kept) == (audit[0][0], audit[0][1])
-    months = [d for d in os.listdir(f"{out}/table") if d.startswith("sales_month=")]
+    months = [d for d in os.listdir(sinks.current_version(spark, f"{out}/table").removeprefix("file:")) if d.startswith("sales_month=")]
     assert len(months) > 12
     copy = sinks.read_csv_folder(spark, f"{out}/csv", entrypoints.FACT_WITH_LANDING_DDL)
     assert multiset(copy) == expected
@@ -63,7 +63,7 @@ def test_failed_ingest_keeps_previous_table(spark, raw, expected, out):
     broken = broken.withColumn("quantity", F.coalesce("quantity", F.lit("1")))
     with pytest.raises(ValueError, match="unparsable"):
         jobs.ingest_receipts(broken, f"{out}/table", table_name=None)
-    assert multiset(spark.read.parquet(f"{out}/table").select(*FACT_WITH_LANDING_COLUMNS)) == expected
+    assert multiset(sinks.read_current(spark, f"{out}/table").select(*FACT_WITH_LANDING_COLUMNS)) == expected
 
 
 def test_rerun_replaces_table(spark, raw, out):
@@ -71,7 +71,7 @@ def test_rerun_replaces_table(spark, raw, out):
     jobs.ingest_receipts(half, f"{out}/rerun", table_name=None)
     jobs.ingest_receipts(raw, f"{out}/rerun", table_name=None)
     jobs.ingest_receipts(half, f"{out}/rerun", table_name=None)
-    again = spark.read.parquet(f"{out}/rerun").select(*FACT_WITH_LANDING_COLUMNS)
+    again = sinks.read_current(spark, f"{out}/rerun").select(*FACT_WITH_LANDING_COLUMNS)
     assert multiset(again) == multiset(cleaning.clean_receipts(half).select(*FACT_WITH_LANDING_COLUMNS))
 
 
@@ -90,7 +90,7 @@ def test_full_refresh_exports_every_report_in_order(spark, raw, out):
     got = dict(rows(manifest))
     suites = {**reports.CORE_REPORTS, **reports.CUSTOMER_REPORTS}
     assert set(got) == set(suites)
-    sales = spark.read.parquet(f"{out}/refresh_table").select(*FACT_WITH_LANDING_COLUMNS)
+    sales = sinks.read_current(spark, f"{out}/refresh_table").select(*FACT_WITH_LANDING_COLUMNS)
     for name, fn in suites.items():
         report = fn(sales)
         header, data = read_export(f"{out}/exports/{name}.csv")
@@ -143,7 +143,7 @@ def test_single_csv_keeps_text_exact(spark, out):
 
 def test_layout_table_skips_files_for_a_month(spark, out):
     table = entrypoints.layout_sales_table(spark, FOLDER)
-    full = spark.read.parquet(f"{spark.conf.get('storepulse.output.dir')}/layout/sales")
+    full = sinks.read_current(spark, f"{spark.conf.get('spark.storepulse.output.dir')}/layout/sales")
     month = full.where("sales_month = '2021-03'")
     plan = plan_text(month)
     assert "PartitionFilters: [isnotnull(sales_month" in plan and "2021-03" in plan
@@ -169,5 +169,5 @@ def test_ingest_can_drop_malformed_rows(spark, raw, out):
     clean = cleaning.clean_receipts(broken, on_error="drop")
     assert multiset(result.table) == multiset(clean.select(*FACT_WITH_LANDING_COLUMNS))
     assert result.counts.rows_read == result.counts.rows_kept + result.counts.rows_dropped
-    reasons = spark.read.parquet(f"{out}/dropping_q").where(F.col("invoice_id") == victim)
+    reasons = sinks.read_current(spark, f"{out}/dropping_q").where(F.col("invoice_id") == victim)
     assert "unparsable_value" in {r["reason"] for r in reasons.collect()}

@@ -14,6 +14,7 @@ import pytest
 from conftest import data_dir, plan_text
 from storepulse.operators import breakdowns, reports
 from storepulse.plans import entrypoints
+from storepulse.sources import sinks
 
 FOLDER = data_dir("sf0.01")
 ALL = {**reports.CORE_REPORTS, **reports.CUSTOMER_REPORTS}
@@ -51,7 +52,7 @@ def test_filters_reach_the_scan(spark):
     raw = entrypoints.read_receipt_export(spark, FOLDER).where("received_at >= '2023-01-01'")
     assert "GreaterThanOrEqual(received_at" in plan_text(raw)
     entrypoints.layout_sales_table(spark, FOLDER)
-    stored = spark.read.parquet(f"{spark.conf.get('storepulse.output.dir')}/layout/sales")
+    stored = sinks.read_current(spark, f"{spark.conf.get('spark.storepulse.output.dir')}/layout/sales")
     plan = plan_text(stored.where("branch = 'B000001' AND sales_month = '2021-03'"))
     assert "EqualTo(branch,B000001)" in plan and "PartitionFilters: [isnotnull(sales_month" in plan
 
