@@ -42,12 +42,13 @@ def fingerprint_lines(docs: DataFrame) -> DataFrame:
     `line` is a hash of the normalised line, lower-cased and without space at its ends.
     `fingerprint` is its SimHash: each of the 64 bits follows the majority of the hashes
     of its `n_words` words of over three letters, which common short words would drown.
+    It is null for a line with so many words that the counts don't fit, over 30,000.
     """
     lines = docs.select("doc_id", F.posexplode(F.split(F.lower("text"), "\n")).alias("line_no", "line"))
     lines = lines.withColumn("line", F.trim("line")).where("line != ''")
     words = lines.select("doc_id", "line_no", F.xxhash64("line").alias("line"), F.explode(F.split("line", " ")).alias("word"))
     words = words.select("doc_id", "line_no", "line", F.expr("if(length(word) > 3, xxhash64(word), 0L)").alias("h"))
-    votes = [F.expr(f"sum(shiftrightunsigned(h, {i}) & {0x0001000100010001}L)").alias(f"v{i}") for i in range(16)]
+    votes = [F.expr(f"try_sum(shiftrightunsigned(h, {i}) & {0x0001000100010001}L)").alias(f"v{i}") for i in range(16)]
     counted = words.groupBy("doc_id", "line_no", "line").agg(F.expr("sum(int(h != 0))").alias("n_words"), *votes)
     return counted.select("doc_id", "line_no", "line", "n_words", _fingerprint().alias("fingerprint"))
 
