@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections import Counter
 from collections.abc import Callable, Iterator
 
@@ -10,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 #: At most so many labelled documents of either label are learned from.
-SAMPLE = 1200
+SAMPLE = 800
 #: A word stem marks toxic words if so few clean documents have it for each toxic one, and if
 #: chance would not give any stem so many toxic documents in 2 ** SURE_BITS samples.
 CLEAN_SHARE, SURE_BITS = 0.02, 3
@@ -99,8 +100,10 @@ class SpanTagger:
         Emission weights follow the gradient of the conditional likelihood, the tagged
         words less their marginals; tag steps are the shares seen in the tagged texts.
         """
-        split = [text.lower().split() for text in texts]
-        stems = [{f for w in set(words) for f in _features(w) if len(f) > 3} for words in split]
+        # Words and their features are held once, however many texts have them.
+        split = [list(map(sys.intern, text.lower().split())) for text in texts]
+        features_of = {w: [sys.intern(f) for f in _features(w)] for w in dict.fromkeys(w for words in split for w in words)}
+        stems = [{f for w in set(words) for f in features_of[w] if len(f) > 3} for words in split]
         everywhere = Counter(f for own in stems for f in own)
         clean = Counter(f for own, label in zip(stems, toxic, strict=True) if not label for f in own)
         telling = {f for f, n in everywhere.items() if clean[f] <= CLEAN_SHARE * n}
@@ -116,10 +119,11 @@ class SpanTagger:
             for i in [i for i, own in unexplained.items() if best in own]:
                 seen.subtract(unexplained.pop(i))
 
-        vocabulary = {w: i for i, w in enumerate(dict.fromkeys(w for words in split for w in words))}
+        del stems, unexplained, seen, everywhere, clean
+        vocabulary = {w: i for i, w in enumerate(features_of)}
         features: dict[str, int] = {}
-        of_word = [[features.setdefault(f, len(features)) for f in _features(w)] for w in vocabulary]
-        marked = np.array([any(f in marks for f in _features(w)) for w in vocabulary], bool)
+        of_word = [[features.setdefault(f, len(features)) for f in features_of[w]] for w in vocabulary]
+        marked = np.array([any(f in marks for f in features_of[w]) for w in vocabulary], bool)
         if not marked.any():
             return cls({}, -30.0, np.full((2, 2), 0.5))
         ids = np.fromiter((vocabulary[w] for words in split for w in words), np.int64)
