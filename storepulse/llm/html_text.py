@@ -124,7 +124,7 @@ def _place(node: Node) -> str:
 
 def induce_template(pages: list[str]) -> list[str]:
     """The place and text of what is the same in all of a host's different pages."""
-    trees = [parse(page)[0] for page in dict.fromkeys(pages)]
+    trees = [parse(page)[0] for page in dict.fromkeys(pages) if page.strip()]
     if len(trees) < LEAST_PAGES:
         return []
     same: dict[int, tuple[Node, int]] = {}

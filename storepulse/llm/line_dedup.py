@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from storepulse.llm.linking import link_groups
+from storepulse.llm.linking import link_groups, possibly_among
 from storepulse.llm.storage import stored
 
 #: Fingerprints of linked lines differ in so many bits at most.
@@ -72,9 +72,13 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
 
     def confirm(pairs: DataFrame) -> DataFrame:
         for side in "ab":
-            at = distinct.select(F.col("id").alias(side), "doc_id", "line_no")
-            text = F.lower(F.element_at(F.split("text", "\n"), F.col("line_no") + 1))
-            pairs = pairs.join(at, side).join(docs, "doc_id").select(*[c for c in pairs.columns], text.alias(f"text_{side}"))
+            at = distinct.select(*[F.col(c).alias(n) for c, n in (("id", side), ("doc_id", f"doc_{side}"), ("line_no", f"line_{side}"))])
+            pairs = pairs.join(at, side)
+        some = possibly_among(docs, "doc_id", pairs.select("doc_a").union(pairs.select("doc_b")))
+        for side in "ab":
+            text = F.lower(F.element_at(F.split("text", "\n"), F.col(f"line_{side}") + 1))
+            pairs = pairs.join(some.withColumnRenamed("doc_id", f"doc_{side}"), f"doc_{side}")
+            pairs = pairs.withColumn(f"text_{side}", text).drop("text")
         longer = F.greatest(F.length("text_a"), F.length("text_b"))
         most = F.floor(longer * (1 - EDIT_SIMILARITY) + 1e-9).cast("int")
         return pairs.where(F.call_function("levenshtein", "text_a", "text_b", most) >= 0).select("a", "b")

@@ -9,6 +9,20 @@ from pyspark.sql import DataFrame, functions as F
 from storepulse.llm.storage import stored
 
 
+#: Ids fall into so many classes when rows are sorted out before a shuffle; the classes in use are broadcast.
+ID_CLASSES = 1 << 20
+
+
+def possibly_among(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    """`rows` without most of those whose `key` is not in the one column of `ids`.
+
+    For large rows of which a join needs few: they are left out before they are shuffled.
+    No more than ID_CLASSES numbers are broadcast, however many ids there are.
+    """
+    used = ids.toDF("id").select(F.pmod(F.xxhash64("id"), F.lit(ID_CLASSES)).alias("id_class")).distinct()
+    return rows.join(F.broadcast(used), F.pmod(F.xxhash64(key), F.lit(ID_CLASSES)) == F.col("id_class"), "left_semi")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(id, root) for each end of the edges (a, b); root is the smallest id reachable.
 

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from storepulse.llm.linking import link_groups
+from storepulse.llm.linking import link_groups, possibly_among
 from storepulse.llm.storage import stored
 from storepulse.llm.words import mix, shingle_hashes, text_slices, word_hashes
 
@@ -93,7 +93,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sets = stored(sets)
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        a, b = (docs.select(F.col("doc_id").alias(s), F.col("text").alias(f"text_{s}")) for s in "ab")
+        some = possibly_among(docs, "doc_id", pairs.select("a").union(pairs.select("b")))
+        a, b = (some.select(F.col("doc_id").alias(s), F.col("text").alias(f"text_{s}")) for s in "ab")
         return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(_alike, "a long, b long")
 
     ones = 0x1111111111111111
