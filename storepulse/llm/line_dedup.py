@@ -36,6 +36,23 @@ def _block_keys() -> Column:
     return F.expr("array(" + ", ".join(f"shiftleft({part[i]}, 13) | {part[j]} | {n << 32}L" for n, (i, j) in enumerate(pairs)) + ")")
 
 
+def _near(a: str, b: str) -> str:
+    """Whether two fingerprints are close; a and b stand before the column's name."""
+    return f"bit_count({a}fingerprint ^ {b}fingerprint) <= {MOST_BITS}"
+
+
+def _alike(a: str, b: str) -> str:
+    """Whether the texts of two rows are EDIT_SIMILARITY alike."""
+    most = f"int(floor(greatest(length({a}.text), length({b}.text)) * {1 - EDIT_SIMILARITY:.4f}D + 1e-9D))"
+    return f"levenshtein({a}.text, {b}.text, {most}) >= 0"
+
+
+def split_lines(docs: DataFrame) -> DataFrame:
+    """(doc_id, line_no, line) of every line that is not blank, lower-cased and without space at its ends."""
+    lines = docs.select("doc_id", F.posexplode(F.split(F.lower("text"), "\n")).alias("line_no", "line"))
+    return lines.withColumn("line", F.trim("line")).where("line != ''")
+
+
 def fingerprint_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, line_no, line, n_words, fingerprint) of every line that is not blank.
 
@@ -44,8 +61,7 @@ def fingerprint_lines(docs: DataFrame) -> DataFrame:
     of its `n_words` words of over three letters, which common short words would drown.
     It is null for a line with so many words that the counts don't fit, over 30,000.
     """
-    lines = docs.select("doc_id", F.posexplode(F.split(F.lower("text"), "\n")).alias("line_no", "line"))
-    lines = lines.withColumn("line", F.trim("line")).where("line != ''")
+    lines = split_lines(docs)
     words = lines.select("doc_id", "line_no", F.xxhash64("line").alias("line"), F.explode(F.split("line", " ")).alias("word"))
     words = words.select("doc_id", "line_no", "line", F.expr("if(length(word) > 3, xxhash64(word), 0L)").alias("h"))
     votes = [F.expr(f"try_sum(shiftrightunsigned(h, {i}) & {0x0001000100010001}L)").alias(f"v{i}") for i in range(16)]
@@ -70,21 +86,23 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     )
     distinct = stored(distinct.select("id", "n", "n_words", "fingerprint", "first.*"))
 
+    def texts(rows: DataFrame) -> DataFrame:
+        found = split_lines(docs).select(F.xxhash64("line").alias("id"), F.col("line").alias("text"))
+        return rows.join(possibly_among(found, "id", rows.select("id")).groupBy("id").agg(F.min("text").alias("text")), "id")
+
     def confirm(pairs: DataFrame) -> DataFrame:
+        found = stored(texts(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()))
         for side in "ab":
-            at = distinct.select(*[F.col(c).alias(n) for c, n in (("id", side), ("doc_id", f"doc_{side}"), ("line_no", f"line_{side}"))])
-            pairs = pairs.join(at, side)
-        some = possibly_among(docs, "doc_id", pairs.select("doc_a").union(pairs.select("doc_b")))
-        for side in "ab":
-            text = F.lower(F.element_at(F.split("text", "\n"), F.col(f"line_{side}") + 1))
-            pairs = pairs.join(some.withColumnRenamed("doc_id", f"doc_{side}"), f"doc_{side}")
-            pairs = pairs.withColumn(f"text_{side}", text).drop("text")
-        longer = F.greatest(F.length("text_a"), F.length("text_b"))
-        most = F.floor(longer * (1 - EDIT_SIMILARITY) + 1e-9).cast("int")
-        return pairs.where(F.call_function("levenshtein", "text_a", "text_b", most) >= 0).select("a", "b")
+            pairs = pairs.join(found.select(F.col("id").alias(side), F.struct("text").alias(f"of_{side}")), side)
+        return pairs.where(_alike("of_a", "of_b")).select("a", "b")
+
+    def confirm_blocks(blocks: DataFrame) -> DataFrame:
+        link = f"x.root != y.root and {_near('x.', 'y.')} and {_alike('x', 'y')}"
+        found = f"transform(xs, x -> struct(x.root as a, array_distinct(transform(filter(ys, y -> {link}), y -> y.root)) as b))"
+        return blocks.select(F.explode(F.expr(found)).alias("x")).select("x.a", F.explode("x.b").alias("b"))
 
     items = distinct.where(F.col("n_words") >= LEAST_WORDS).select("id", "fingerprint", _block_keys().alias("keys"))
-    groups = link_groups(items, "keys", ["fingerprint"], f"bit_count(a_fingerprint ^ b_fingerprint) <= {MOST_BITS}", confirm)
+    groups = link_groups(items, "keys", ["fingerprint"], _near, texts, confirm, confirm_blocks)
     repeated = distinct.join(groups, "id", "left").where("n > 1 or root is not null")
     repeated = repeated.withColumn("root", F.coalesce("root", "id"))
     keepers = repeated.groupBy("root").agg(F.min(F.struct("doc_id", "line_no")).alias("keeper"))

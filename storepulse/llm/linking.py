@@ -11,6 +11,8 @@ from storepulse.llm.storage import stored
 
 #: Ids fall into so many classes when rows are sorted out before a shuffle; the classes in use are broadcast.
 ID_CLASSES = 1 << 20
+#: Members of a family that are compared with each other inside one row.
+BLOCK = 128
 
 
 def possibly_among(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
@@ -53,46 +55,69 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
 
 
+def _block_pairs(members: DataFrame) -> DataFrame:
+    """(xs, ys): every two blocks of each family, a block being an array of BLOCK members or so."""
+    sizes = members.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    row = F.struct(*[c for c in members.columns if c != "family"])
+    blocks = members.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    blocks = stored(blocks.groupBy("family", "block").agg(F.collect_list(row).alias("rows")))
+    xs, ys = (blocks.select("family", F.col("block").alias(f"{s}_block"), F.col("rows").alias(f"{s}s")) for s in "xy")
+    return xs.join(ys, "family").where("x_block <= y_block").select("xs", "ys")
+
+
 def link_groups(
-    items: DataFrame, keys: str, carried: list[str], near: str, confirm: Callable[[DataFrame], DataFrame]
+    items: DataFrame,
+    keys: str,
+    carried: list[str],
+    near: Callable[[str, str], str],
+    texts: Callable[[DataFrame], DataFrame],
+    confirm: Callable[[DataFrame], DataFrame],
+    confirm_blocks: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """(id, root) for every item that is linked with another one.
 
     `items` has a unique `id`, an array column `keys` and the `carried` columns. Items
-    that share a key are candidates if the SQL condition `near` holds over the carried
-    columns of both sides, named a_* and b_*. `confirm` keeps the true links of (a, b).
+    that share a key are candidates if the SQL condition `near(a, b)` holds, where a and b
+    stand before the names of the carried columns of either side. `texts` adds to rows
+    with an `id` the `text` to compare. `confirm` keeps the true links (a, b) of (a, b).
 
     Within a key, everyone is first held against one hub, the item that shares keys
-    with the most others. Only where members of a key are still in different groups are
-    pairs between those groups looked at, so a large group of copies never becomes all
-    its pairs, and no link between two groups is lost.
+    with the most others. Keys with the same hub make up a family. Only where members of
+    a family are still in different groups are they compared with each other, in blocks:
+    `confirm_blocks` gets (xs, ys), arrays of members with root, text and carried columns, and returns the
+    pairs (a, b) of roots that a link connects. So a large group of copies never becomes
+    rows for all its pairs, and no link between two groups is lost.
     """
     keyed = items.select("id", F.explode(keys).alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(keyed.join(shared, "key"))
     popular = members.groupBy("id").agg(F.sum("n").alias("n"))
     facts = stored(popular.join(items.select("id", *carried), "id"))
-    side = {s: facts.select(*[F.col(c).alias(f"{s}_{c}") for c in ("id", *carried)]) for s in "ab"}
 
     hubs = (
         members.select("key", "id").join(popular, "id")
         .groupBy("key").agg(F.max(F.struct("n", (-F.col("id")).alias("id")))["id"].alias("hub"))
-        .select("key", (-F.col("hub")).alias("hub"))
+        .select("key", (-F.col("hub")).alias("family"))
     )
-    to_hub = members.join(hubs, "key").where("id != hub")
-    to_hub = to_hub.select(F.least("id", "hub").alias("a_id"), F.greatest("id", "hub").alias("b_id")).distinct()
-    tried = to_hub.join(side["a"], "a_id").join(side["b"], "b_id").where(near)
-    tried = stored(tried.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")))
-    links = stored(confirm(tried))
+    families = stored(members.join(hubs, "key").select("family", "id").distinct())
+    a, b = (facts.select(*[F.col(c).alias(f"{s}_{c}") for c in ("id", *carried)]) for s in "ab")
+    tried = families.where("id != family").select(F.col("family").alias("a_id"), F.col("id").alias("b_id"))
+    tried = tried.join(a, "a_id").join(b, "b_id").where(near("a_", "b_"))
+    links = stored(confirm(tried.select(F.least("a_id", "b_id").alias("a"), F.greatest("a_id", "b_id").alias("b")).distinct()))
     groups = connected_components(links)
 
-    placed = members.select("key", "id").join(groups, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    mixed = placed.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y")
-    placed = placed.join(mixed.select("key"), "key").join(facts.drop("n"), "id")
-    a, b = (placed.select("key", *[F.col(c).alias(f"{s}_{c}") for c in ("id", "root", *carried)]) for s in "ab")
-    rest = a.join(b, "key").where("a_root < b_root").where(near)
-    rest = rest.select(F.least("a_id", "b_id").alias("a"), F.greatest("a_id", "b_id").alias("b")).distinct()
-    rest = stored(rest.join(tried, ["a", "b"], "left_anti"))
-    if rest.isEmpty():
+    placed = families.join(groups, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    # A hub has met its whole family already.
+    placed = placed.where("id != family")
+    mixed = placed.groupBy("family").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y")
+    placed = stored(placed.join(mixed.select("family"), "family").join(facts.drop("n"), "id"))
+    close = f"x.root != y.root and {near('x.', 'y.')}"
+    met = _block_pairs(placed).select(F.explode(F.expr(
+        f"concat(transform(filter(xs, x -> exists(ys, y -> {close})), x -> x.id),"
+        f" transform(filter(ys, y -> exists(xs, x -> {close})), y -> y.id))"
+    )).alias("id"))
+    met = stored(met.distinct())
+    if met.isEmpty():
         return groups
-    return connected_components(links.union(confirm(rest)))
+    more = stored(confirm_blocks(_block_pairs(placed.join(texts(met), "id"))).distinct())
+    return groups if more.isEmpty() else connected_components(links.union(more))

@@ -72,6 +72,68 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(kept, pa.bool_()))
 
 
+def _shared(xs: list[np.ndarray], ys: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set of `xs` has in common with each of `ys`."""
+    x, y = np.concatenate(xs), np.concatenate(ys)
+    both = np.intersect1d(x, y)
+    cells = []
+    for sets, values in ((xs, x), (ys, y)):
+        row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        at = np.searchsorted(both, values)
+        known = at < len(both)
+        known[known] = both[at[known]] == values[known]
+        order = np.argsort(at[known], kind="stable")
+        cells.append((len(sets), row[known][order], at[known][order]))
+    common = np.zeros((len(xs), len(ys)), np.float32)
+    for first in range(0, len(both), 4096):
+        parts = []
+        for size, row, at in cells:
+            part = slice(*np.searchsorted(at, (first, first + 4096)))
+            parts.append(np.zeros((size, 4096), np.float32))
+            parts[-1][row[part], at[part] - first] = 1
+        common += parts[0] @ parts[1].T
+    return common.astype(np.int64)
+
+
+def _linked_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The roots (a, b) that links between the members of two blocks (xs, ys) connect, without detours."""
+    for batch in batches:
+        for i in range(len(batch)):
+            sets, roots = [], []
+            for column in (0, 1):
+                members = batch.column(column).slice(i, 1).flatten()
+                roots.append(members.field("root").to_numpy())
+                own = []
+                for first, end, data, bounds in text_slices(members.field("text")):
+                    shingles, at = shingle_hashes(*word_hashes(data, bounds))
+                    own += [np.unique(shingles[at[j] : at[j + 1]]) for j in range(end - first)]
+                sets.append(own)
+            common = _shared(*sets)
+            size = np.add.outer(*[np.array([len(s) for s in own]) for own in sets])
+            linked = (100 * common >= 75 * (size - common)) & np.not_equal.outer(*roots)
+            pairs, leader = [], {}
+            x, y = linked.nonzero()
+            for a, b in set(zip(roots[0][x].tolist(), roots[1][y].tolist(), strict=True)):
+                tops = []
+                for top in (a, b):
+                    while leader.get(top, top) != top:
+                        top = leader[top]
+                    tops.append(top)
+                if tops[0] != tops[1]:
+                    leader[max(tops)] = min(tops)
+                    pairs.append((a, b))
+            a, b = zip(*pairs, strict=True) if pairs else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+
+def _near(a: str, b: str) -> str:
+    """Whether few enough minima differ in their sketches; a and b stand before the columns' names."""
+    differ = [f"({a}{s} ^ {b}{s})" for s in SKETCH]
+    ones = 0x1111111111111111
+    differ = [f"bit_count(({d} | shiftright({d}, 1) | shiftright({d}, 2) | shiftright({d}, 3)) & {ones}L)" for d in differ]
+    return f"{' + '.join(differ)} <= {MOST_DIFFERENT}"
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Each document's group of near duplicates: (doc_id, n_shingles, component_id).
 
@@ -97,10 +159,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         a, b = (some.select(F.col("doc_id").alias(s), F.col("text").alias(f"text_{s}")) for s in "ab")
         return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(_alike, "a long, b long")
 
-    ones = 0x1111111111111111
-    differ = [f"(a_{s} ^ b_{s})" for s in SKETCH]
-    differ = [f"bit_count(({d} | shiftright({d}, 1) | shiftright({d}, 2) | shiftright({d}, 3)) & {ones}L)" for d in differ]
-    groups = link_groups(sets, "bands", SKETCH, f"{' + '.join(differ)} <= {MOST_DIFFERENT}", confirm)
+    def texts(rows: DataFrame) -> DataFrame:
+        return rows.join(possibly_among(docs, "doc_id", rows).withColumnRenamed("doc_id", "id"), "id")
+
+    def confirm_blocks(blocks: DataFrame) -> DataFrame:
+        return blocks.mapInArrow(_linked_roots, "a long, b long")
+
+    groups = link_groups(sets, "bands", SKETCH, _near, texts, confirm, confirm_blocks)
     roots = sets.select(*same, "id").join(groups, "id", "left").select(*same, F.coalesce("root", "id").alias("root"))
     return signed.select("doc_id", *same).join(roots, same, "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")
