@@ -97,9 +97,10 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         return pairs.where(_alike("of_a", "of_b")).select("a", "b")
 
     def confirm_blocks(blocks: DataFrame) -> DataFrame:
-        link = f"x.root != y.root and {_near('x.', 'y.')} and {_alike('x', 'y')}"
-        found = f"transform(xs, x -> struct(x.root as a, array_distinct(transform(filter(ys, y -> {link}), y -> y.root)) as b))"
-        return blocks.select(F.explode(F.expr(found)).alias("x")).select("x.a", F.explode("x.b").alias("b"))
+        # One link is enough for two groups, so the slow comparison stops at the first.
+        link = f"exists(xs, x -> x.root = a and exists(ys, y -> y.root = b and {_near('x.', 'y.')} and {_alike('x', 'y')}))"
+        found = f"transform(array_distinct(xs.root), a -> struct(a as a, filter(array_distinct(ys.root), b -> a != b and {link}) as b))"
+        return blocks.select(F.explode(F.expr(found)).alias("x")).select(F.col("x.a").alias("a"), F.explode("x.b").alias("b"))
 
     items = distinct.where(F.col("n_words") >= LEAST_WORDS).select("id", "fingerprint", _block_keys().alias("keys"))
     groups = link_groups(items, "keys", ["fingerprint"], _near, texts, confirm, confirm_blocks)

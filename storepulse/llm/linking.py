@@ -60,9 +60,11 @@ def _block_pairs(members: DataFrame) -> DataFrame:
     sizes = members.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     row = F.struct(*[c for c in members.columns if c != "family"])
     blocks = members.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-    blocks = stored(blocks.groupBy("family", "block").agg(F.collect_list(row).alias("rows")))
-    xs, ys = (blocks.select("family", F.col("block").alias(f"{s}_block"), F.col("rows").alias(f"{s}s")) for s in "xy")
-    return xs.join(ys, "family").where("x_block <= y_block").select("xs", "ys")
+    blocks = stored(blocks.groupBy("family", "blocks", "block").agg(F.collect_list(row).alias("rows")))
+    # Each block goes to every other one, so that a large family is spread over many tasks.
+    xs = blocks.select("family", F.col("block").alias("x"), F.explode(F.expr("sequence(block, blocks - 1)")).alias("y"), F.col("rows").alias("xs"))
+    ys = blocks.select("family", F.explode(F.expr("sequence(0L, block)")).alias("x"), F.col("block").alias("y"), F.col("rows").alias("ys"))
+    return xs.join(ys, ["family", "x", "y"]).select("xs", "ys")
 
 
 def link_groups(
@@ -103,7 +105,10 @@ def link_groups(
     a, b = (facts.select(*[F.col(c).alias(f"{s}_{c}") for c in ("id", *carried)]) for s in "ab")
     tried = families.where("id != family").select(F.col("family").alias("a_id"), F.col("id").alias("b_id"))
     tried = tried.join(a, "a_id").join(b, "b_id").where(near("a_", "b_"))
-    links = stored(confirm(tried.select(F.least("a_id", "b_id").alias("a"), F.greatest("a_id", "b_id").alias("b")).distinct()))
+    tried = tried.select(F.least("a_id", "b_id").alias("a"), F.greatest("a_id", "b_id").alias("b")).distinct()
+    # Pairs are small but slow to confirm: a stated number of partitions is not merged into one task.
+    partitions = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    links = stored(confirm(stored(tried.repartition(partitions, "a", "b"))))
     groups = connected_components(links)
 
     placed = families.join(groups, "id", "left").withColumn("root", F.coalesce("root", "id"))
