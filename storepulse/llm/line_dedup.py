@@ -16,24 +16,31 @@ MOST_BITS = 3
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 #: Below so many words, one other word changes more bits than that, so such lines repeat only if equal.
 LEAST_WORDS = 8
-#: Linked lines need this share of the longer line unedited.
-EDIT_SIMILARITY = 0.9
+#: The counts of a line with more words don't fit beside each other, so such lines repeat only if equal.
+MOST_WORDS = 30_000
+#: Linked lines need this share of the longer line's words unedited. Another word in place of
+#: one shares some letters with it, so this is about nine tenths of the characters.
+EDIT_SIMILARITY = 0.85
 
 
 def _fingerprint() -> Column:
-    """Bit i + 16 j is set if most words' hashes have it; _votes holds the counts, four to a number."""
-    bits = [
-        f"shiftleft(if((shiftrightunsigned(v{i}, {16 * j}) & 65535L) * 2 > n_words, 1L, 0L), {i + 16 * j})"
-        for i in range(16) for j in range(4)
-    ]
-    return F.expr(" | ".join(bits))
+    """Bit i + 16 j is set if most words' hashes have it; v0 to v15 hold the counts, four to a number.
+
+    Each count is raised so that it reaches 2^14 if it is more than half of the words.
+    """
+    raised = f"(16383L - least(n_words, 32766L) div 2) * {0x0001000100010001}L"
+    bits = [f"shiftleft(shiftrightunsigned((v{i} + {raised}) & {0x4000400040004000}L, 14), {i})" for i in range(16)]
+    return F.expr(f"if(n_words <= {MOST_WORDS}, {' | '.join(bits)}, null)")
 
 
 def _block_keys() -> Column:
-    """One key for each pair of blocks: their numbers and bits."""
+    """One key for each pair of blocks, their numbers and bits, and one for all 64 bits.
+
+    The last one links lines with equal fingerprints to one of their own first.
+    """
     part = [f"(shiftrightunsigned(fingerprint, {at}) & {2**size - 1}L)" for at, size in BLOCKS]
     pairs = [(i, j) for i in range(len(BLOCKS)) for j in range(i)]
-    return F.expr("array(" + ", ".join(f"shiftleft({part[i]}, 13) | {part[j]} | {n << 32}L" for n, (i, j) in enumerate(pairs)) + ")")
+    return F.expr("array(" + ", ".join(f"shiftleft({part[i]}, 13) | {part[j]} | {n << 32}L" for n, (i, j) in enumerate(pairs)) + ", xxhash64(fingerprint))")
 
 
 def _near(a: str, b: str) -> str:
@@ -41,8 +48,14 @@ def _near(a: str, b: str) -> str:
     return f"bit_count({a}fingerprint ^ {b}fingerprint) <= {MOST_BITS}"
 
 
+def _word_codes() -> Column:
+    """The line as a text with one character for each word, 49,152 different ones, so that word edits can be counted."""
+    codes = F.expr("transform(split(line, ' '), w -> hex(pmod(hash(w), 49152) + 4096))")
+    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
+
+
 def _alike(a: str, b: str) -> str:
-    """Whether the texts of two rows are EDIT_SIMILARITY alike."""
+    """Whether the word codes of two rows are EDIT_SIMILARITY alike."""
     most = f"int(floor(greatest(length({a}.text), length({b}.text)) * {1 - EDIT_SIMILARITY:.4f}D + 1e-9D))"
     return f"levenshtein({a}.text, {b}.text, {most}) >= 0"
 
@@ -59,10 +72,14 @@ def fingerprint_lines(docs: DataFrame) -> DataFrame:
     `line` is a hash of the normalised line, lower-cased and without space at its ends.
     `fingerprint` is its SimHash: each of the 64 bits follows the majority of the hashes
     of its `n_words` words of over three letters, which common short words would drown.
-    It is null for a line with so many words that the counts don't fit, over 30,000.
+    It is null for a line with over MOST_WORDS such words.
     """
     lines = split_lines(docs)
-    words = lines.select("doc_id", "line_no", F.xxhash64("line").alias("line"), F.explode(F.split("line", " ")).alias("word"))
+    # The line is hashed before its words become rows, not once for each of them.
+    lines = lines.select("doc_id", "line_no", F.xxhash64("line").alias("line"), F.split("line", " ").alias("words"))
+    words = lines.select("doc_id", "line_no", "line", F.posexplode("words").alias("at", "word"))
+    # Short words have no vote; the first word stays for lines that hold no other.
+    words = words.where("at = 0 or length(word) > 3")
     words = words.select("doc_id", "line_no", "line", F.expr("if(length(word) > 3, xxhash64(word), 0L)").alias("h"))
     votes = [F.expr(f"try_sum(shiftrightunsigned(h, {i}) & {0x0001000100010001}L)").alias(f"v{i}") for i in range(16)]
     counted = words.groupBy("doc_id", "line_no", "line").agg(F.expr("sum(int(h != 0))").alias("n_words"), *votes)
@@ -73,7 +90,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """`docs` with each repeated line kept only where it occurs first: (doc_id, text, n_lines, n_removed).
 
     Lines are repeats if they are equal after normalising, or if their fingerprints are
-    within MOST_BITS and an edit similarity of EDIT_SIMILARITY confirms it; groups are
+    within MOST_BITS and an edit similarity of EDIT_SIMILARITY in words confirms it; groups are
     what such links connect. Of each group, the line with the smallest doc_id and line
     number stays. Blank lines stay as they are. A null text stays null and has
     no lines. `docs` needs unique `doc_id` and `text`; other columns are not read.
@@ -87,8 +104,9 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     distinct = stored(distinct.select("id", "n", "n_words", "fingerprint", "first.*"))
 
     def texts(rows: DataFrame) -> DataFrame:
-        found = split_lines(docs).select(F.xxhash64("line").alias("id"), F.col("line").alias("text"))
-        return rows.join(possibly_among(found, "id", rows.select("id")).groupBy("id").agg(F.min("text").alias("text")), "id")
+        found = split_lines(docs).select(F.xxhash64("line").alias("id"), "line")
+        found = possibly_among(found, "id", rows.select("id")).select("id", _word_codes().alias("text"))
+        return rows.join(found.groupBy("id").agg(F.min("text").alias("text")), "id")
 
     def confirm(pairs: DataFrame) -> DataFrame:
         found = stored(texts(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()))
@@ -97,9 +115,10 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         return pairs.where(_alike("of_a", "of_b")).select("a", "b")
 
     def confirm_blocks(blocks: DataFrame) -> DataFrame:
-        # One link is enough for two groups, so the slow comparison stops at the first.
-        link = f"exists(xs, x -> x.root = a and exists(ys, y -> y.root = b and {_near('x.', 'y.')} and {_alike('x', 'y')}))"
-        found = f"transform(array_distinct(xs.root), a -> struct(a as a, filter(array_distinct(ys.root), b -> a != b and {link}) as b))"
+        # A block that meets itself has each pair twice.
+        once = "(xs[0].id != ys[0].id or x.id < y.id)"
+        link = f"x.root != y.root and {once} and {_near('x.', 'y.')} and {_alike('x', 'y')}"
+        found = f"transform(xs, x -> struct(x.root as a, array_distinct(filter(ys, y -> {link}).root) as b))"
         return blocks.select(F.explode(F.expr(found)).alias("x")).select(F.col("x.a").alias("a"), F.explode("x.b").alias("b"))
 
     items = distinct.where(F.col("n_words") >= LEAST_WORDS).select("id", "fingerprint", _block_keys().alias("keys"))

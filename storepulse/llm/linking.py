@@ -64,7 +64,10 @@ def _block_pairs(members: DataFrame) -> DataFrame:
     # Each block goes to every other one, so that a large family is spread over many tasks.
     xs = blocks.select("family", F.col("block").alias("x"), F.explode(F.expr("sequence(block, blocks - 1)")).alias("y"), F.col("rows").alias("xs"))
     ys = blocks.select("family", F.explode(F.expr("sequence(0L, block)")).alias("x"), F.col("block").alias("y"), F.col("rows").alias("ys"))
-    return xs.join(ys, ["family", "x", "y"]).select("xs", "ys")
+    # Pairs of blocks are small but slow to compare: a stated number of partitions is not merged into few tasks.
+    place = ["family", "x", "y"]
+    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return xs.repartition(partitions, *place).join(ys.repartition(partitions, *place), place).select("xs", "ys")
 
 
 def link_groups(
@@ -111,9 +114,8 @@ def link_groups(
     links = stored(confirm(stored(tried.repartition(partitions, "a", "b"))))
     groups = connected_components(links)
 
-    placed = families.join(groups, "id", "left").withColumn("root", F.coalesce("root", "id"))
     # A hub has met its whole family already.
-    placed = placed.where("id != family")
+    placed = families.where("id != family").join(groups, "id", "left").withColumn("root", F.coalesce("root", "id"))
     mixed = placed.groupBy("family").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y")
     placed = stored(placed.join(mixed.select("family"), "family").join(facts.drop("n"), "id"))
     close = f"x.root != y.root and {near('x.', 'y.')}"
