@@ -1,8 +1,7 @@
 """Cleaning of raw till exports into typed sales rows.
 
-The steps follow the export's known problems: prices carry a '$', rows can lack a
-price or a quantity, dates are day-first text with a two-digit year, and revenue
-and profit have to be derived. Everything is one narrow stage: no shuffle.
+Each step takes the export as a DataFrame and returns one, so that reports, ingest and
+streams share them; `clean_receipts` applies all. No step shuffles.
 """
 
 from __future__ import annotations

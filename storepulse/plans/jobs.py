@@ -170,7 +170,7 @@ def run_reports(
         counts = list(pool.map(run, results))
     manifest = list(zip(results, counts))
     for name, rows in manifest:
-        log.info("  %s: %d rows", name, rows)
+        log.info("report %s exported, row count %d", name, rows)
     sinks.remove_run_dir(spark, staging_root)
     return results, spark.createDataFrame(manifest, "report_name string, row_count bigint")
 
