@@ -21,23 +21,29 @@ RAW = re.compile(r"<(script|style|noscript|template|textarea|svg|iframe)\b[^>]*>
 TAG = re.compile(r"<(/?)([A-Za-z][A-Za-z0-9:-]*)((?:[^\"'<>]|\"[^\"]*\"|'[^']*')*+)>")
 ATTRIBUTE = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
-#: Elements, and words in the class, id or role of others, that hold no main text.
+#: Elements, and whole names in the class, id or role of others, that hold no main text.
 AROUND = frozenset("head nav footer aside form button select dialog menu".split())
 AROUND_NAMES = re.compile(
-    r"(?<![a-z])(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promo(?:tion)?|banner|cookies?|consent|notice|alert|"
+    r"(?<!\S)(?:(?:site|page|main|top|bottom|left|right|header|footer|primary|secondary|global|post|entry|article|google|js|social|cookie)[-_]+)*"
+    r"(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promo(?:tion)?|banner|cookies?|consent|notice|alert|"
     r"nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|masthead|site-?header|page-?header|comments?|replies|respond|disqus|"
-    r"share|sharing|social|related|recommended|subscribe|newsletter|signup|login|search|popup|modal|complementary|contentinfo)(?![a-z])",
+    r"share|sharing|social|related|recommended|subscribe|newsletter|signup|login|search|popup|modal|complementary|contentinfo)"
+    r"(?:[-_]+(?:\d+|ads?|area|banner|bar|block|box|buttons?|container|content|form|icons?|inner|items?|links?|lists?|menu|message|notice|"
+    r"outer|panel|posts?|section|slot|text|thread|top|unit|widget|wrap|wrapper))*(?!\S)",
     re.I,
 )
 
 
 class Node:
-    """An element with its place in the tree; `text` is its own text where it is a block."""
+    """An element with its place in the tree; `text` is its own text where it is a block.
 
-    __slots__ = ("name", "parent", "children", "parts", "around")
+    `by_element` and `by_name` tell what marks the node itself as surroundings.
+    """
+
+    __slots__ = ("name", "parent", "children", "parts", "by_element", "by_name")
 
-    def __init__(self, name: str, parent: Node | None, around: bool) -> None:
-        self.name, self.parent, self.around = name, parent, around
+    def __init__(self, name: str, parent: Node | None, by_element: bool = False, by_name: bool = False) -> None:
+        self.name, self.parent, self.by_element, self.by_name = name, parent, by_element, by_name
         self.children: list[Node] = []
         self.parts: list[str] = []
 
@@ -46,6 +52,42 @@ class Node:
         """The text with its references decoded and each white space run as one space."""
         return " ".join(html.unescape("".join(self.parts)).split())
 
+    @property
+    def around(self) -> bool:
+        """Whether this node or one above it is marked as surroundings."""
+        return any(node.by_element or node.by_name for node in self.line())
+
+    def line(self) -> Iterator[Node]:
+        """This node and all above it."""
+        node: Node | None = self
+        while node:
+            yield node
+            node = node.parent
+
+
+def _spare_article(articles: list[Node], texts: list[Node]) -> None:
+    """Take the marks by name from what holds the article, if every article is inside such an element.
+
+    The article is the one with the most text, and only if it has more than all that is
+    not marked; otherwise it is a comment or a teaser.
+    """
+    if not articles or any(not node.around for node in articles):
+        return
+    sizes = dict.fromkeys(map(id, articles), 0)
+    free = 0
+    for text in texts:
+        size = len(text.text)
+        free += 0 if text.around else size
+        for node in text.line():
+            if id(node) in sizes:
+                sizes[id(node)] += size
+            if node.by_name or node.by_element:
+                break
+    article = max(articles, key=lambda node: sizes[id(node)])
+    if sizes[id(article)] > free:
+        for node in article.line():
+            node.by_name = False
+
 
 def parse(page: str) -> tuple[Node, list[Node]]:
     """The root of a page's tree of blocks, and its pieces of text in page order.
@@ -53,14 +95,14 @@ def parse(page: str) -> tuple[Node, list[Node]]:
     Inline elements belong to the block around them. A paragraph ends where the next
     block begins, and a closing tag closes all that is open inside its element.
     """
-    root = Node("", None, False)
-    here, texts, open_text, at = root, [], None, 0
+    root = Node("", None)
+    here, texts, articles, open_text, at = root, [], [], None, 0
     page = RAW.sub(lambda m: "" if m[1] is None else " ", page)
 
     def add(text: str) -> None:
         nonlocal open_text
         if open_text is None:
-            open_text = Node("#text", here, here.around)
+            open_text = Node("#text", here)
             here.children.append(open_text)
             texts.append(open_text)
         open_text.parts.append(text)
@@ -86,16 +128,16 @@ def parse(page: str) -> tuple[Node, list[Node]]:
             continue
         if here.name == "p" and name not in INLINE:
             here = here.parent
-        article = name in ("article", "main") and not AROUND_NAMES.search(names)
-        inside = here
-        while inside and inside.name.split(" ")[0] not in ("article", "main"):
-            inside = inside.parent
-        around = here.around or name in AROUND or bool(AROUND_NAMES.search(names)) or name == "header" and not inside
-        here = Node(f"{name} {names}".strip(), here, around and not (article and not here.around))
+        inside = any(node.name.split(" ")[0] in ("article", "main") for node in here.line())
+        by_name = name not in ("html", "body") and bool(AROUND_NAMES.search(names))
+        here = Node(f"{name} {names}".strip(), here, name in AROUND or name == "header" and not inside, by_name)
+        if name in ("article", "main") and not by_name and not any(node.by_element for node in here.line()):
+            articles.append(here)
         here.parent.children.append(here)
         open_text = None
     if at < len(page):
         add(page[at:])
+    _spare_article(articles, texts)
     return root, texts
 
 
