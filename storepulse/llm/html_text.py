@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-#: Pages of one host whose trees are aligned to learn its template.
-SAMPLE_PAGES = 8
-#: A text is part of the template if it stands at the same place in so many aligned pages, all of them.
-LEAST_PAGES = 3
+from storepulse.llm.linking import link_groups
+from storepulse.llm.storage import stored
+from storepulse.llm.words import mix, shingle_hashes, text_slices, word_hashes
+
+#: A text is part of a host's template if so many of its articles have it at the same place, ...
+LEAST_ARTICLES = 3
+#: ... and this share of all its articles that have such a place.
+TEMPLATE_SHARE = 0.5
+#: Pages of a host are versions of one article if this share of their three-word shingles is the same, by so many minima.
+VERSION_SHARE, MINIMA = 0.6, 32
 
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -141,22 +148,6 @@ def parse(page: str) -> tuple[Node, list[Node]]:
     return root, texts
 
 
-def align(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: the most nodes that two trees share in order, and their pairs."""
-    if a.name != b.name:
-        return 0, []
-    best: list[list[tuple[int, list]]] = [[(0, [])] * (len(b.children) + 1)]
-    for x in a.children:
-        row = [(0, [])]
-        for j, y in enumerate(b.children):
-            size, pairs = align(x, y)
-            both = best[-1][j][0] + size, [*best[-1][j][1], pairs] if size else best[-1][j][1]
-            row.append(max(both, row[-1], best[-1][j + 1], key=lambda m: m[0]))
-        best.append(row)
-    size, parts = best[-1][-1]
-    return size + 1, [(a, b), *(pair for part in parts for pair in part)]
-
-
 def _place(node: Node) -> str:
     names = []
     while node := node.parent:
@@ -164,56 +155,114 @@ def _place(node: Node) -> str:
     return "/".join(reversed(names))
 
 
-def induce_template(pages: list[str]) -> list[str]:
-    """The place and text of what is the same in all of a host's different pages."""
-    trees = [parse(page)[0] for page in dict.fromkeys(pages) if page.strip()]
-    if len(trees) < LEAST_PAGES:
-        return []
-    same: dict[int, tuple[Node, int]] = {}
-    for other in trees[1:]:
-        for mine, theirs in align(trees[0], other)[1]:
-            if mine.name == "#text" and mine.text and mine.text == theirs.text:
-                same[id(mine)] = mine, same.get(id(mine), (mine, 0))[1] + 1
-    return sorted({f"{_place(node)}\n{node.text}" for node, n in same.values() if n == len(trees) - 1})
+def _key(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
+def page_blocks(page: str) -> list[tuple[str, str]]:
+    """The place and text of each block that is not marked as surroundings."""
+    return [(_place(node), text) for node in parse(page)[1] if not node.around and (text := node.text)]
 
 
-def main_text(page: str, template: frozenset[str] = frozenset()) -> str:
+def article_text(blocks: list[tuple[str, str]]) -> str:
     """The blocks of a page's article, joined by spaces; of the whole body if it marks none."""
-    _, texts = parse(page)
-    kept = []
-    for node in texts:
-        if node.around or not (text := node.text):
-            continue
-        place = _place(node)
-        if not template or f"{place}\n{text}" not in template:
-            kept.append((f"/{place} ", text))
+    kept = [(f"/{place} ", text) for place, text in blocks]
     article = [text for place, text in kept if "/article/" in place or "/article " in place]
     article = article or [text for place, text in kept if "/main/" in place or "/main " in place]
     return " ".join(article or [text for _, text in kept])
 
 
+def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
+    """The text of a page's article without the blocks whose keys are in its host's template."""
+    blocks = page_blocks(page)
+    return article_text([b for b in blocks if _key("\n".join(b)) not in template] if template else blocks)
+
+
+def _sketches(texts: list[str]) -> list[list[int] | None]:
+    """MINIMA min-hashes of each text's shingles; None for a text without words."""
+    found: list[list[int] | None] = [None] * len(texts)
+    for first, _, data, bounds in text_slices(pa.array(texts, pa.string())):
+        shingles, at = shingle_hashes(*word_hashes(data, bounds), 3)
+        rows = np.flatnonzero(np.diff(at))
+        if len(rows):
+            lows = [np.minimum.reduceat(mix(shingles + np.uint64(i * 0x9E3779B97F4A7C15 % 2**64)), at[rows]) for i in range(MINIMA)]
+            for row, low in zip(rows.tolist(), np.stack(lows, axis=1).view(np.int64).tolist(), strict=True):
+                found[first + row] = low
+    return found
+
+
+def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(page_id, host, places, texts, sketch): keys of the places and of the placed texts of each page."""
+    for batch in batches:
+        pages = [page_blocks(page) for page in batch.column(2).to_pylist()]
+        places = [[_key(place) for place, _ in blocks] for blocks in pages]
+        texts = [[_key("\n".join(block)) for block in blocks] for blocks in pages]
+        keys = [pa.array(x, pa.list_(pa.int64())) for x in (places, texts, _sketches([article_text(blocks) for blocks in pages]))]
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *keys], ["page_id", "host", "places", "texts", "sketch"])
+
+
+def _same_article(a: str, b: str) -> str:
+    """Whether two sketches are of versions of one article; a and b stand before the column's name."""
+    other = []
+    for half in ("low", "high"):
+        bits = f"({a}{half} ^ {b}{half})"
+        bits = f"({bits} | shiftrightunsigned({bits}, 1) | shiftrightunsigned({bits}, 2) | shiftrightunsigned({bits}, 3))"
+        other.append(f"bit_count({bits} & {0x1111111111111111}L)")
+    # One in 16 different minima has the same four bits.
+    return f"{' + '.join(other)} <= {int((1 - VERSION_SHARE) * MINIMA * 15 / 16)}"
+
+
+def _four_bits(first: int) -> Column:
+    """Four bits of each of 16 minima from `first` on, in one number."""
+    return F.expr(" | ".join(f"shiftleft(sketch[{first + i}] & 15L, {4 * i})" for i in range(16)))
+
+
+def article_versions(outlines: DataFrame) -> DataFrame:
+    """(id, root) of the pages that are versions of an article with other pages of their host."""
+
+    def confirm_blocks(blocks: DataFrame) -> DataFrame:
+        link = f"x.root != y.root and {_same_article('x.', 'y.')}"
+        found = f"transform(xs, x -> struct(x.root as a, array_distinct(filter(ys, y -> {link}).root) as b))"
+        return blocks.select(F.explode(F.expr(found)).alias("x")).select(F.col("x.a").alias("a"), F.explode("x.b").alias("b"))
+
+    bands = F.expr(f"transform(sequence(0, {MINIMA // 4 - 1}), i -> xxhash64(host, i, slice(sketch, 4 * i + 1, 4)))")
+    items = outlines.where("sketch is not null").select(
+        F.col("page_id").alias("id"), _four_bits(0).alias("low"), _four_bits(16).alias("high"), bands.alias("keys")
+    )
+    return link_groups(items, "keys", ["low", "high"], _same_article, lambda rows: rows.withColumn("text", F.lit("")), lambda pairs: pairs, confirm_blocks)
+
+
+def host_templates(pages: DataFrame) -> DataFrame:
+    """(host, template): keys of the placed texts that a host's different articles share, from all of its pages."""
+    outlines = stored(pages.where("host != '' and html is not null").select("page_id", "host", "html").mapInArrow(
+        _outlines, "page_id long, host string, places array<long>, texts array<long>, sketch array<long>"
+    ))
+    versions = article_versions(outlines).select(F.col("id").alias("page_id"), "root")
+    blocks = outlines.drop("sketch").join(versions, "page_id", "left").withColumn("article", F.coalesce("root", "page_id"))
+    # A place itself counts as a block without text.
+    both = F.expr("array_distinct(concat(arrays_zip(places, texts), transform(places, p -> struct(p as places, cast(null as long) as texts))))")
+    blocks = blocks.select("host", "article", F.explode(both).alias("block")).select("host", "article", "block.*").distinct()
+    counted = stored(blocks.groupBy("host", "places", "texts").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_ARTICLES))
+    of = counted.where("texts is null").select("host", "places", F.col("n").alias("of"))
+    shared = counted.where("texts is not null").join(of, ["host", "places"]).where(F.col("n") >= TEMPLATE_SHARE * F.col("of"))
+    return shared.groupBy("host").agg(F.collect_list("texts").alias("template"))
+
+
 def extract_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text, n_chars): the main text of each whole page, empty if it has none.
 
-    Up to SAMPLE_PAGES pages of each host are aligned; what is the same at the same place
-    in all of them is the host's template and is left out, as are menus, headers, footers,
-    adverts, forms, notices, comments and the like by their element or name. A null html
-    is empty; pages without a host have no template. `pages` needs `page_id`, `url` and
-    `html`; other columns are not read.
+    What most of a host's articles have at the same place is its template and is left out;
+    versions of one article count once. So are menus, headers, footers, adverts, forms,
+    notices, comments and the like by their element or name. A null html is empty; pages
+    without a host have no template. `pages` needs a unique `page_id`, `url` and `html`;
+    other columns are not read.
     """
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")
     pages = pages.withColumn("host", F.lower(F.regexp_extract("url", r"^\w+://([^/?#]*)", 1)))
-    order = Window.partitionBy("host").orderBy(F.xxhash64("page_id"), "page_id")
-    sample = pages.where("host != '' and html is not null").withColumn("nth", F.row_number().over(order))
-    sample = sample.where(F.col("nth") <= SAMPLE_PAGES).select("host", "html")
-
-    def learn(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"host": rows.host[:1], "template": [induce_template(rows.html.tolist())]})
-
-    templates = sample.groupBy("host").applyInPandas(learn, "host string, template array<string>").where("size(template) > 0")
+    templates = host_templates(pages)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[tuple, frozenset[str]] = {}
+        known: dict[tuple, frozenset[int]] = {}
         for batch in batches:
             texts = []
             for i in range(len(batch)):
