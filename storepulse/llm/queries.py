@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from storepulse.llm import (
-    bpe, decontamination, html_text, line_dedup, minhash_dedup, personal_data, substring_dedup, token_counts, toxicity,
-    vector_search,
+    bpe, centroid_clusters, decontamination, html_text, lexical_search, line_dedup, minhash_dedup, personal_data, sharding,
+    substring_dedup, token_counts, toxicity, vector_search,
 )
 
 #: Of the labels, those whose remainder by FOLDS is 0 are held out from learning.
@@ -78,3 +78,20 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = toxicity.score_toxicity(_table(spark, data_dir, "documents"), labels)
     predicted = (F.col("score") >= 0.5).cast("int")
     return scores.select("doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"), "spans")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vectors in 40 clusters, after five rounds."""
+    return centroid_clusters.cluster_vectors(_table(spark, data_dir, "embeddings"), clusters=40, rounds=5, size=64, seed="2:")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents in 16 shards with nearly equal bytes of text."""
+    placed = sharding.shard_documents(_table(spark, data_dir, "documents"), 16)
+    columns = ["doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot"]
+    return placed.select(*columns, F.lit(None).cast("int").alias("grown_shard"))

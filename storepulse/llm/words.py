@@ -1,7 +1,8 @@
 """Word and shingle hashes of whole Arrow text columns, computed with numpy.
 
 A word is a run of bytes other than space, tab, line feed, vertical tab, form feed
-and carriage return; A-Z count as a-z. Null texts count as empty.
+and carriage return, unless other separators are given; A-Z count as a-z. Null texts
+count as empty.
 """
 
 from __future__ import annotations
@@ -55,12 +56,12 @@ def _power_tables(size: int) -> list[np.ndarray]:
     return _powers
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of each word, and where each row's words begin and end."""
+def word_hashes(data: np.ndarray, bounds: np.ndarray, separators: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word, and where each row's words begin and end; `separators` tells for each byte if it parts words."""
     size = len(data)
     if not size:
         return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
-    solid = ~SPACE[data]
+    solid = ~separators[data]
     edge = np.zeros(size + 1, bool)
     edge[bounds] = True
     begins = solid.copy()
