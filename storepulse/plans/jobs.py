@@ -12,11 +12,11 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.functions.missing import is_missing, null_if_missing
-from storepulse.functions.temporal import SALE_DATE_FORMAT
+from storepulse.functions.temporal import SALE_DATE_FORMAT, parse_sale_date, sales_month
 from storepulse.operators import cleaning, measures, reports
 from storepulse.plans.locations import checkpoint_root, new_run_dir
 from storepulse.schema import FACT_WITH_LANDING_COLUMNS
@@ -43,8 +43,8 @@ class CleaningCounts:
         )
 
 
-def validate_and_count(raw: DataFrame, on_error: str = "raise") -> CleaningCounts:
-    """One pass over the raw rows: audit counts and a check of every kept value.
+def validate_and_count(raw: DataFrame, on_error: str = "raise") -> tuple[CleaningCounts, Row]:
+    """One pass over the raw rows: audit counts, a check of every kept value and what the table's layout needs to know.
 
     Runs before anything is replaced, so a present unparsable date or number on a
     kept row fails the job while the previous table stays in place. Only the
@@ -62,6 +62,8 @@ def validate_and_count(raw: DataFrame, on_error: str = "raise") -> CleaningCount
 
     date_text = null_if_missing(F.col("date"))
     bad_date = kept & date_text.isNotNull() & F.try_to_date(date_text, SALE_DATE_FORMAT).isNull()
+    kept_text = {c: F.when(kept, null_if_missing(F.col(c))) for c in ("date", "category", "payment_method")}
+    month = sales_month(parse_sale_date(kept_text["date"], strict=False))
     row = raw.agg(
         F.count(F.lit(1)).alias("read"),
         F.count_if(dropped).alias("dropped"),
@@ -70,7 +72,8 @@ def validate_and_count(raw: DataFrame, on_error: str = "raise") -> CleaningCount
         F.count_if(bad_number("quantity", cleaning.QUANTITY_TYPE)).alias("bad_quantity"),
         F.count_if(bad_number("rating", cleaning.RATING_TYPE)).alias("bad_rating"),
         F.count_if(bad_number("profit_margin", cleaning.MARGIN_TYPE)).alias("bad_margin"),
-        F.count_if(kept & cleaning.malformed(raw)).alias("malformed"),
+        (F.count_if(kept & cleaning.malformed(raw)) if on_error == "drop" else F.lit(0)).alias("malformed"),
+        sinks.layout_profile(month, kept_text["category"], kept_text["payment_method"]).alias("profile"),
     ).first()
     bad = {k: row[k] for k in ("bad_date", "bad_price", "bad_quantity", "bad_rating", "bad_margin")}
     if on_error == "drop":
@@ -86,7 +89,7 @@ def validate_and_count(raw: DataFrame, on_error: str = "raise") -> CleaningCount
         counts.rows_kept,
         counts.rows_dropped,
     )
-    return counts
+    return counts, row["profile"]
 
 
 @dataclass(frozen=True)
@@ -111,9 +114,9 @@ def ingest_receipts(
     the reason, beside the fact table.
     """
     spark = raw.sparkSession
-    counts = validate_and_count(raw, on_error)
+    counts, profile = validate_and_count(raw, on_error)
     clean = cleaning.clean_receipts(raw, on_error=on_error).select(*FACT_WITH_LANDING_COLUMNS)
-    table = sinks.write_laid_out_table(clean, table_path, table_name)
+    table = sinks.write_laid_out_table(clean, table_path, table_name, profile)
     if quarantine_path:
         sinks.write_table(cleaning.quarantine_rejected_rows(raw, on_error), quarantine_path)
     if csv_path:
@@ -136,7 +139,7 @@ def ingest_partner_export(
     of rows read, kept and dropped are logged and, if asked, written as an audit row.
     """
     conformed = cleaning.conform_partner_columns(partner)
-    counts = validate_and_count(conformed, on_error)
+    counts, _ = validate_and_count(conformed, on_error)
     clean = cleaning.clean_receipts(conformed, on_error=on_error)
     table = sinks.write_table(clean, table_path, table_name)
     if audit_path:

@@ -7,10 +7,9 @@ same on local disks, HDFS and object stores.
 
 from __future__ import annotations
 
-import time
-import uuid
+import math
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -34,6 +33,16 @@ CSV_OPTIONS = {
 # the columns reports and analysts filter on.
 LAYOUT_PARTITION = "sales_month"
 LAYOUT_CLUSTER = ("branch", "city", "category", "payment_method")
+# A month is divided further for so many rows each, about one file; row groups are small
+# enough that a file has several.
+CELL_ROWS = 2_000_000
+ROW_GROUP_BYTES = 16 << 20
+# Months (two-digit years give 1,200) and labels whose rows are counted to plan the layout.
+PROFILE_MONTHS, PROFILE_LABELS = 1200, 64
+
+# A table's versions take turns in these two folders.
+VERSION_PLACES = ("version-a", "version-b")
+VERSION_MARK = "_version-"
 
 
 def plain_decimals(df: DataFrame) -> DataFrame:
@@ -122,19 +131,26 @@ def remove_run_dir(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def _new_version(path: str) -> str:
-    """A folder for the next version of a table; names sort by time."""
-    return f"{path.rstrip('/')}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+def _versions(spark: SparkSession, path: str) -> dict[str, int]:
+    """The two places for versions of the table at `path`; each complete version's number, else 0.
+
+    The number is in the name of an empty file, which is added after all others.
+    """
+    found = {}
+    for place in VERSION_PLACES:
+        folder, fs = _hadoop_path(spark, f"{path.rstrip('/')}/{place}")
+        names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+        found[str(folder)] = max([int(n.removeprefix(VERSION_MARK)) for n in names if n.startswith(VERSION_MARK)], default=0)
+    return found
 
 
 def current_version(spark: SparkSession, path: str) -> str:
     """The folder of the latest version of the table at `path` that was written completely."""
-    folder, fs = _hadoop_path(spark, path)
-    versions = [str(s.getPath()) for s in fs.listStatus(folder)] if fs.exists(folder) else []
-    complete = [v for v in versions if "/version-" in v and path_exists(spark, f"{v}/_SUCCESS")]
-    if not complete:
+    versions = _versions(spark, path)
+    latest = max(versions, key=versions.get)
+    if not versions[latest]:
         raise FileNotFoundError(f"no complete table version in {path}")
-    return max(complete)
+    return latest
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
@@ -142,14 +158,29 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(current_version(spark, path))
 
 
+def _write_version(df: DataFrame, path: str, partition_by: str | None = None, **options: str | int) -> str:
+    """Write `df` as the next version of the table at `path` and return its folder.
+
+    It takes the place of the version before the current one, or of what a stopped write
+    left, so that besides the current version there is never more than one other.
+    """
+    spark = df.sparkSession
+    versions = _versions(spark, path)
+    folder = min(versions, key=versions.get)
+    writer = df.write.mode("overwrite").options(**options)
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(folder)
+    mark, fs = _hadoop_path(spark, f"{folder}/{VERSION_MARK}{max(versions.values()) + 1}")
+    fs.create(mark).close()
+    return folder
+
+
 def write_table(df: DataFrame, path: str, name: str | None = None) -> DataFrame:
     """Write a new version of the table at `path` and (re)register it under `name`.
 
-    Earlier versions stay as they are, so running readers keep their files and a write
-    that fails changes nothing; the storage's own retention clears them.
+    The version before it stays, so running readers keep their files and a write that
+    fails changes nothing. `df` must not read the table's version before that one.
     """
-    version = _new_version(path)
-    df.write.parquet(version)
+    version = _write_version(df, path)
     spark = df.sparkSession
     if name:
         register_table(spark, name, version)
@@ -172,25 +203,69 @@ def register_table(spark: SparkSession, name: str, path: str) -> None:
         spark.sql(f"MSCK REPAIR TABLE {table}")
 
 
-def lay_out(df: DataFrame) -> DataFrame:
-    """Cluster fact rows for skipping: by sale month, then branch and the other
-    filter columns.
+def layout_profile(month: Column, category: Column, payment_method: Column) -> Column:
+    """Aggregate: how many rows each month and the most frequent labels have, from sketches of bounded size."""
+    sketches = [F.call_function("approx_top_k", c, F.lit(n), F.lit(10 * n)) for c, n in (
+        (month, PROFILE_MONTHS), (category, PROFILE_LABELS), (payment_method, PROFILE_LABELS)
+    )]
+    return F.struct(*[s.alias(n) for s, n in zip(sketches, ("months", "category", "payment_method"), strict=True)])
+
+
+def _part_of(column: str, counts: list, parts: Column) -> Column:
+    """Which of `parts` nearly equal parts of the rows a label belongs to; labels without a count are in the last one."""
+    total, before, position = sum(c["count"] for c in counts), 0, []
+    for c in sorted(counts, key=lambda c: (-c["count"], c["item"] or "")):
+        if c["item"] is not None:
+            position += [F.lit(c["item"]), F.lit((before + c["count"] / 2) / total)]
+        before += c["count"]
+    share = F.coalesce(F.create_map(*position)[F.col(column)], F.lit(0.999)) if position else F.lit(0.0)
+    return F.floor(share * parts).cast("int")
 
-    A rebalance on the month lets adaptive execution size the write tasks: a month
-    (or a hot branch's share of it) that is too big for one task is split across
-    several, small months are coalesced, and no sampling pass over the input is
-    needed. Within each task rows are sorted by month, branch, city, category and
-    payment method, so Parquet min/max statistics on those columns are narrow.
-    """
-    keyed = df.withColumn(LAYOUT_PARTITION, sales_month(F.col("date")))
-    keys = [LAYOUT_PARTITION, *LAYOUT_CLUSTER]
-    return keyed.hint("rebalance", LAYOUT_PARTITION).sortWithinPartitions(*keys)
 
+def lay_out(df: DataFrame, profile: Row | None = None, cell_rows: int = CELL_ROWS) -> DataFrame:
+    """Order fact rows so that a filter on month, branch, city, category or payment method skips most of them.
 
-def write_laid_out_table(df: DataFrame, path: str, name: str | None = None) -> DataFrame:
-    """As `write_table`, stored by month folders and clustered files."""
-    version = _new_version(path)
-    lay_out(df).write.partitionBy(LAYOUT_PARTITION).parquet(version)
+    A month with more than `cell_rows` rows is divided into a grid by payment method and
+    category, with labels dealt to nearly equal parts by their number of rows. A rebalance on
+    month and grid cell lets adaptive execution size the write tasks: large cells are split, small
+    ones combined, and no sampling pass is needed. Within a task, rows are sorted by cell, then
+    branch and city. So each stored row group has few payment methods and categories and a
+    narrow range of branches. `profile` is the value of `layout_profile` over the rows, if known.
+    """
+    spark = df.sparkSession
+    keyed = df.withColumn(LAYOUT_PARTITION, sales_month(F.col("date")))
+    if profile is None:
+        profile = keyed.agg(layout_profile(*[F.col(c) for c in (LAYOUT_PARTITION, "category", "payment_method")]).alias("p")).first()["p"]
+    large = []
+    for month in profile["months"]:
+        cells = -(-month["count"] // cell_rows)
+        if cells > 1:
+            payments = math.ceil(math.sqrt(cells))
+            large.append((month["item"], payments, math.ceil(cells / payments)))
+    if large:
+        # One row for each calendar month at most.
+        grid = spark.createDataFrame(large, "_month string, _payments int, _categories int")
+        keyed = keyed.join(F.broadcast(grid), F.col(LAYOUT_PARTITION).eqNullSafe(F.col("_month")), "left")
+        payment = _part_of("payment_method", profile["payment_method"], F.coalesce("_payments", F.lit(1)))
+        category = _part_of("category", profile["category"], F.coalesce("_categories", F.lit(1)))
+        keyed = keyed.withColumn("_cell", payment * PROFILE_LABELS * PROFILE_LABELS + category).drop("_month", "_payments", "_categories")
+    else:
+        keyed = keyed.withColumn("_cell", F.lit(0))
+    keys = [LAYOUT_PARTITION, "_cell", *LAYOUT_CLUSTER]
+    return keyed.hint("rebalance", LAYOUT_PARTITION, "_cell").sortWithinPartitions(*keys).drop("_cell")
+
+
+def write_laid_out_table(
+    df: DataFrame,
+    path: str,
+    name: str | None = None,
+    profile: Row | None = None,
+    cell_rows: int = CELL_ROWS,
+    row_group_bytes: int = ROW_GROUP_BYTES,
+) -> DataFrame:
+    """As `write_table`, stored by month folders in the order of `lay_out`."""
+    options = {"parquet.block.size": row_group_bytes}
+    version = _write_version(lay_out(df, profile, cell_rows), path, LAYOUT_PARTITION, **options)
     spark = df.sparkSession
     if name:
         register_table(spark, name, version)
