@@ -14,12 +14,14 @@ from storepulse.operators import (
     breakdowns,
     cleaning,
     measures,
+    members,
+    planning,
     quality,
     reports,
     roster,
     statistics,
 )
-from storepulse.plans import jobs, locations
+from storepulse.plans import conformed, jobs, locations
 from storepulse.schema import FACT_LANDING_TYPES, FACT_TYPES, FACT_WITH_LANDING_COLUMNS
 from storepulse.sources import sinks, tables
 from storepulse.streaming import receipts as streams
@@ -327,6 +329,65 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_arrival_profile(sales(spark, data_dir))
 
 
+# ----------------------------------------------------------------------------
+# One spelling per label, and what builds on it
+# ----------------------------------------------------------------------------
+
+
+def conform_sales_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned rows with one spelling for each branch, city, category and payment method."""
+    return conformed.conformed_sales(sales(spark, data_dir).select(*FACT_WITH_LANDING_COLUMNS))
+
+
+def publish_sales_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a fact table and branch, category, payment and date dimensions; return the facts with their members."""
+    rows, roster = conform_sales_labels(spark, data_dir), tables.read_branch_roster(spark, data_dir)
+    return conformed.publish_star_schema(rows, roster, _out(spark, "star_schema"))
+
+
+def inventory_reorder_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Safety stock and reorder point per branch and category."""
+    return planning.inventory_reorder_plan(conform_sales_labels(spark, data_dir))
+
+
+def staffing_by_open_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per opening hour for each branch and time of day."""
+    hours = tables.read_table(spark, data_dir, tables.BRANCH_HOURS)
+    return planning.staffing_by_open_hours(conform_sales_labels(spark, data_dir), hours)
+
+
+def revenue_change_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's revenue change within a year, split into volume, mix and price."""
+    return planning.revenue_change_bridge(conform_sales_labels(spark, data_dir))
+
+
+def monthly_revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's revenue grew as late receipts landed."""
+    return planning.monthly_revenue_restatements(sales(spark, data_dir))
+
+
+# ----------------------------------------------------------------------------
+# Loyalty members
+# ----------------------------------------------------------------------------
+
+
+def member_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each member's scores for how recently, how often and for how much they buy."""
+    totals = members.member_totals(sales(spark, data_dir), tables.read_table(spark, data_dir, tables.LOYALTY_SCANS))
+    return members.member_value_scores(locations.stored(totals))
+
+
+def member_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many members of each month's newcomers buy again in later months."""
+    return members.member_retention_cohorts(sales(spark, data_dir), tables.read_table(spark, data_dir, tables.LOYALTY_SCANS))
+
+
+def member_category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which categories the same members buy, against what chance would give."""
+    scans = tables.read_table(spark, data_dir, tables.LOYALTY_SCANS)
+    return members.member_category_affinity(conform_sales_labels(spark, data_dir), scans)
+
+
 # ----------------------------------------------------------------------------
 # Dashboard measures
 # ----------------------------------------------------------------------------

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "spark.storepulse.output.dir"
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
@@ -45,3 +45,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(base: str, prefix: str = "run") -> str:
     """A fresh, never-used folder name under `base` for one run's own files."""
     return f"{base.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """The same rows, computed once and read back from the checkpoint folder that all executors share."""
+    context = df.sparkSession.sparkContext
+    root = checkpoint_root(df.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return df.checkpoint()

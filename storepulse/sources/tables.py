@@ -16,6 +16,8 @@ from storepulse.schema import RAW_COLUMNS, RAW_TEXT_COLUMNS
 RECEIPT_EXPORT = "receipt_export"
 PARTNER_EXPORT = "partner_export"
 BRANCH_ROSTER = "branch_roster"
+LOYALTY_SCANS = "loyalty_scans"
+BRANCH_HOURS = "branch_hours"
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
-TABLES = ("receipt_export", "branch_roster", "partner_export")
+TABLES = ("receipt_export", "branch_roster", "partner_export", "loyalty_scans", "branch_hours")
 
 
 def data_dir(name: str) -> str:
