@@ -8,6 +8,8 @@ folder (see `storepulse.plans.locations`).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.operators import (
@@ -590,16 +592,19 @@ def adhoc_sales_sql(spark: SparkSession, data_dir: str, text: str = DEFAULT_ADHO
 # ----------------------------------------------------------------------------
 
 
-def _stream_run(spark: SparkSession, data_dir: str, name: str):
-    """Raw stream over the export, one file or a folder of parts, plus fresh sink and checkpoint folders."""
+def _stream_run(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, str, str]:
+    """Raw stream over the export, one file or a folder of parts, with its sink and checkpoint folders.
+
+    They belong to the export's location, so a later call goes on where the one before it ended,
+    and takes only files that landed since. They lie side by side, as neither is of use alone.
+    """
     table = tables.table_path(data_dir, tables.RECEIPT_EXPORT)
     if sinks.is_folder(spark, table):
         raw = streams.read_receipt_stream(spark, table)
     else:
         raw = streams.read_receipt_stream(spark, data_dir, file_glob=f"{tables.RECEIPT_EXPORT}.parquet")
-    sink = locations.new_run_dir(_out(spark, "streams", name))
-    checkpoint = locations.new_run_dir(f"{locations.checkpoint_root(spark)}/streams/{name}")
-    return raw, sink, checkpoint
+    run = _out(spark, "streams", name, hashlib.sha256(table.encode()).hexdigest()[:16])
+    return raw, f"{run}/sink", f"{run}/checkpoint"
 
 
 def stream_ingest_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -633,5 +638,5 @@ def stream_live_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_drop_resent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the export; keep the first arrival of each transaction line, drop re-sent copies."""
     raw, sink, checkpoint = _stream_run(spark, data_dir, "drop_resent_rows")
-    streams.start_drop_resent_rows(raw, f"{sink}/kept", f"{sink}/seen", checkpoint).awaitTermination()
+    streams.start_drop_resent_rows(raw, f"{sink}/kept", checkpoint).awaitTermination()
     return streams.read_kept_rows(spark, f"{sink}/kept")

@@ -10,6 +10,7 @@ from storepulse.operators import measures
 from storepulse.plans import entrypoints, jobs
 from storepulse.sources import sinks
 from storepulse.sources.tables import read_table
+from storepulse.streaming import receipts as streams
 
 
 @pytest.fixture(scope="module")
@@ -19,11 +20,17 @@ def parts(spark, tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("stream", ["stream_ingest_receipts", "stream_live_kpis", "stream_drop_resent_rows"])
-def test_streams_read_folders_of_part_files(spark, parts, stream):
-    run = getattr(entrypoints, stream)
-    one_file = run(spark, data_dir("sf0.001"))
-    assert run(spark, parts).count() == one_file.count() > 0
+@pytest.mark.parametrize("name", [
+    "stream_ingest_receipts", "stream_daily_branch_revenue", "stream_late_rows_quarantine", "stream_live_kpis", "stream_drop_resent_rows",
+])
+def test_streams_do_not_depend_on_files_and_resume(spark, parts, name, monkeypatch):
+    run = getattr(entrypoints, name)
+    expected = sorted(map(repr, run(spark, data_dir("sf0.001")).collect()))
+    read = streams.read_receipt_stream
+    monkeypatch.setattr(streams, "read_receipt_stream", lambda *a, **b: read(*a, **b, max_files_per_trigger=1))
+    assert sorted(map(repr, run(spark, parts).collect())) == expected
+    # The second call has nothing to do and changes nothing.
+    assert sorted(map(repr, run(spark, parts).collect())) == expected
 
 
 def test_ingest_after_an_ad_hoc_query(spark):
