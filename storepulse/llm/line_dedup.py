@@ -10,42 +10,30 @@ from pyspark.sql import Column, DataFrame, functions as F
 from storepulse.llm.linking import link_groups, possibly_among
 from storepulse.llm.storage import stored
 
-#: Fingerprints of linked lines differ in so many bits at most.
-MOST_BITS = 3
-#: The 64 bits are cut into five blocks. Two lines within MOST_BITS agree on two whole blocks at least.
-BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
-#: Below so many words, one other word changes more bits than that, so such lines repeat only if equal.
-LEAST_WORDS = 8
-#: The counts of a line with more words don't fit beside each other, so such lines repeat only if equal.
-MOST_WORDS = 30_000
 #: Linked lines need this share of the longer line's words unedited. Another word in place of
 #: one shares some letters with it, so this is about nine tenths of the characters.
 EDIT_SIMILARITY = 0.85
+#: In lines with fewer words than this all words vote, else those of over three letters, which common short ones would drown.
+FEW_WORDS = 14
+#: A line has so many SimHash blocks at most, each of the votes that fall into it.
+BLOCKS = 8
+#: With fewer votes than this, blocks overlap: each holds two of four parts, so that it has enough of them.
+FEW_VOTES = 8
+#: Characters that count as space at a line's ends.
+SPACES = " \t\r\x0b\x0c"
 
+#: Counters for every fourth bit of a hash, in one number, which counts the votes as well from this bit on.
+_COUNTERS, _VOTES = 0x0011111111111111, 56
+#: For each of the four parts, the overlapping blocks that hold it, as bits.
+_OVERLAPS = [sum(1 << n for n, pair in enumerate([(0, 1), (0, 2), (0, 3), (1, 2), (1, 3), (2, 3)]) if part in pair) for part in range(4)]
 
-def _fingerprint() -> Column:
-    """Bit i + 16 j is set if most words' hashes have it; v0 to v15 hold the counts, four to a number.
-
-    Each count is raised so that it reaches 2^14 if it is more than half of the words.
-    """
-    raised = f"(16383L - least(n_words, 32766L) div 2) * {0x0001000100010001}L"
-    bits = [f"shiftleft(shiftrightunsigned((v{i} + {raised}) & {0x4000400040004000}L, 14), {i})" for i in range(16)]
-    return F.expr(f"if(n_words <= {MOST_WORDS}, {' | '.join(bits)}, null)")
-
-
-def _block_keys() -> Column:
-    """One key for each pair of blocks, their numbers and bits, and one for all 64 bits.
-
-    The last one links lines with equal fingerprints to one of their own first.
-    """
-    part = [f"(shiftrightunsigned(fingerprint, {at}) & {2**size - 1}L)" for at, size in BLOCKS]
-    pairs = [(i, j) for i in range(len(BLOCKS)) for j in range(i)]
-    return F.expr("array(" + ", ".join(f"shiftleft({part[i]}, 13) | {part[j]} | {n << 32}L" for n, (i, j) in enumerate(pairs)) + ", xxhash64(fingerprint))")
 
-
-def _near(a: str, b: str) -> str:
-    """Whether two fingerprints are close; a and b stand before the column's name."""
-    return f"bit_count({a}fingerprint ^ {b}fingerprint) <= {MOST_BITS}"
+def _block(i: int) -> str:
+    """Block i: its number and kind, and the bits that most of its votes' hashes have; null with under two votes."""
+    votes = f"shiftrightunsigned(v{i}_0, {_VOTES})"
+    raised = f"(7L - {votes} div 2) * {_COUNTERS}L"
+    bits = [f"shiftleft(shiftrightunsigned((v{i}_{j} + {raised}) & {_COUNTERS << 3}L, 3), {j})" for j in range(3)]
+    return f"if({votes} > 1, xxhash64({i}, parts, {' | '.join(bits)}), null)"
 
 
 def _word_codes() -> Column:
@@ -60,48 +48,61 @@ def _alike(a: str, b: str) -> str:
     return f"levenshtein({a}.text, {b}.text, {most}) >= 0"
 
 
+def _near(a: str, b: str) -> str:
+    """Whether two lines can be alike by their numbers of words; a and b stand before the column's name."""
+    return f"least({a}n_words, {b}n_words) >= {EDIT_SIMILARITY} * greatest({a}n_words, {b}n_words)"
+
+
 def split_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, line_no, line) of every line that is not blank, lower-cased and without space at its ends."""
     lines = docs.select("doc_id", F.posexplode(F.split(F.lower("text"), "\n")).alias("line_no", "line"))
-    return lines.withColumn("line", F.trim("line")).where("line != ''")
+    return lines.withColumn("line", F.btrim("line", F.lit(SPACES))).where("line != ''")
 
 
 def fingerprint_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, line_no, line, n_words, fingerprint) of every line that is not blank.
+    """(line, n_words, keys) of every different line in which a word can be edited within EDIT_SIMILARITY.
 
-    `line` is a hash of the normalised line, lower-cased and without space at its ends.
-    `fingerprint` is its SimHash: each of the 64 bits follows the majority of the hashes
-    of its `n_words` words of over three letters, which common short words would drown.
-    It is null for a line with over MOST_WORDS such words.
+    `line` is the hash of the line, `keys` its SimHash, cut into blocks. A block holds the
+    votes of the words that their hashes deal to it: two to four of them, so that most
+    edits leave some block as it is. Of a long line, BLOCKS of the blocks are kept.
     """
-    lines = split_lines(docs)
-    # The line is hashed before its words become rows, not once for each of them.
-    lines = lines.select("doc_id", "line_no", F.xxhash64("line").alias("line"), F.split("line", " ").alias("words"))
-    words = lines.select("doc_id", "line_no", "line", F.posexplode("words").alias("at", "word"))
-    # Short words have no vote; the first word stays for lines that hold no other.
-    words = words.where("at = 0 or length(word) > 3")
-    words = words.select("doc_id", "line_no", "line", F.expr("if(length(word) > 3, xxhash64(word), 0L)").alias("h"))
-    votes = [F.expr(f"try_sum(shiftrightunsigned(h, {i}) & {0x0001000100010001}L)").alias(f"v{i}") for i in range(16)]
-    counted = words.groupBy("doc_id", "line_no", "line").agg(F.expr("sum(int(h != 0))").alias("n_words"), *votes)
-    return counted.select("doc_id", "line_no", "line", "n_words", _fingerprint().alias("fingerprint"))
+    lines = split_lines(docs).select("doc_id", "line_no", F.xxhash64("line").alias("line"), F.split("line", " ").alias("words"))
+    lines = lines.withColumn("n_words", F.size("words"))
+    # Without votes, no row comes of a line; a filter would split all lines once more.
+    editable = f"floor(n_words * {1 - EDIT_SIMILARITY:.4f}D + 1e-9D) > 0"
+    votes = f"array_distinct(if(n_words < {FEW_WORDS}, if({editable}, words, array()), filter(words, w -> length(w) > 3)))"
+    lines = lines.select("doc_id", "line_no", "line", "n_words", F.expr(votes).alias("votes"))
+    doubled = f"int(floor(log2(greatest(size(votes), {2 * BLOCKS}) / {2 * BLOCKS}D)))"
+    parts = F.expr(f"if(n_words < {FEW_WORDS} or size(votes) < {FEW_VOTES}, 4, shiftleft({BLOCKS}, {doubled}))")
+    words = lines.select("doc_id", "line_no", "line", "n_words", parts.alias("parts"), F.explode("votes").alias("word"))
+    words = words.withColumn("h", F.xxhash64("word")).withColumn("part", F.expr("int(pmod(h, parts))")).where(F.col("part") < BLOCKS)
+    overlapping = " ".join(f"when {part} then {bits}" for part, bits in enumerate(_OVERLAPS))
+    words = words.withColumn("blocks", F.expr(f"if(parts = 4, case part {overlapping} end, shiftleft(1, part))"))
+    # The lowest bits have dealt the words out already.
+    words = words.withColumns({f"b{j}": F.expr(f"shiftrightunsigned(h, {j + 4}) & {_COUNTERS}L | {0 if j else 1 << _VOTES}L") for j in range(3)})
+    sums = [F.expr(f"sum(if((blocks & {1 << i}) != 0, b{j}, 0L))").alias(f"v{i}_{j}") for i in range(BLOCKS) for j in range(3)]
+    counted = words.groupBy("doc_id", "line_no", "line", "n_words", "parts").agg(*sums)
+    # Single numbers, as Spark would have to sort the lines to reduce arrays.
+    blocks = counted.select("line", "n_words", *[F.expr(_block(i)).alias(f"key{i}") for i in range(BLOCKS)])
+    different = blocks.groupBy("line").agg(F.min("n_words").alias("n_words"), *[F.min(f"key{i}").alias(f"key{i}") for i in range(BLOCKS)])
+    return different.select("line", "n_words", F.array_compact(F.array(*[f"key{i}" for i in range(BLOCKS)])).alias("keys"))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """`docs` with each repeated line kept only where it occurs first: (doc_id, text, n_lines, n_removed).
 
-    Lines are repeats if they are equal after normalising, or if their fingerprints are
-    within MOST_BITS and an edit similarity of EDIT_SIMILARITY in words confirms it; groups are
+    Lines are repeats if they are equal after normalising, or if they share a block of
+    their SimHash and an edit similarity of EDIT_SIMILARITY in words confirms it; groups are
     what such links connect. Of each group, the line with the smallest doc_id and line
     number stays. Blank lines stay as they are. A null text stays null and has
     no lines. `docs` needs unique `doc_id` and `text`; other columns are not read.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    lines = stored(fingerprint_lines(docs.where("text is not null")))
-    distinct = lines.groupBy(F.col("line").alias("id")).agg(
-        F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n"), F.min("fingerprint").alias("fingerprint"),
-        F.min("n_words").alias("n_words"),
-    )
-    distinct = stored(distinct.select("id", "n", "n_words", "fingerprint", "first.*"))
+    present = docs.where("text is not null")
+    lines = stored(split_lines(present).withColumn("line", F.xxhash64("line")))
+    distinct = lines.groupBy(F.col("line").alias("id")).agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n"))
+    distinct = stored(distinct.select("id", "n", "first.*"))
+    items = stored(fingerprint_lines(present).withColumnRenamed("line", "id"))
 
     def texts(rows: DataFrame) -> DataFrame:
         found = split_lines(docs).select(F.xxhash64("line").alias("id"), "line")
@@ -121,8 +122,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         found = f"transform(xs, x -> struct(x.root as a, array_distinct(filter(ys, y -> {link}).root) as b))"
         return blocks.select(F.explode(F.expr(found)).alias("x")).select(F.col("x.a").alias("a"), F.explode("x.b").alias("b"))
 
-    items = distinct.where(F.col("n_words") >= LEAST_WORDS).select("id", "fingerprint", _block_keys().alias("keys"))
-    groups = link_groups(items, "keys", ["fingerprint"], _near, texts, confirm, confirm_blocks)
+    groups = link_groups(items, "keys", ["n_words"], _near, texts, confirm, confirm_blocks)
     repeated = distinct.join(groups, "id", "left").where("n > 1 or root is not null")
     repeated = repeated.withColumn("root", F.coalesce("root", "id"))
     keepers = repeated.groupBy("root").agg(F.min(F.struct("doc_id", "line_no")).alias("keeper"))

@@ -1,4 +1,4 @@
-"""Families whose members a hub does not connect."""
+"""Families whose members a hub does not connect, and lines that are alike."""
 
 from __future__ import annotations
 
@@ -45,35 +45,58 @@ def test_borderline_family_matches_brute_force(spark, monkeypatch):
     assert [found[i] for i in range(90)] == expected
 
 
+def _distance(a: list[str], b: list[str]) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+    return row[-1]
+
+
+def _made_up_line(rng: random.Random, words: int) -> list[str]:
+    """Half of the words are common and short."""
+    return [rng.choice(("the", "of", "and", "to", "in", "a", "is", "for")) if rng.random() < 0.5 else f"word{rng.randrange(20_000)}" for _ in range(words)]
+
+
+def test_edited_lines_are_found(spark):
+    """Pairs of lines as alike as the limit allows or more, whatever their length, against edit similarity alone."""
+    rng = random.Random(6)
+    texts, pairs = [], 0
+    for n in (7, 9, 12, 15, 20, 30, 50, 80, 150) * 40:
+        line = _made_up_line(rng, n)
+        edited = list(line)
+        for at in rng.sample(range(n), rng.randint(1, int(n * (1 - line_dedup.EDIT_SIMILARITY) + 1e-9))):
+            edited[at] = rng.choice((edited[at] + "x", *_made_up_line(rng, 2), f"{edited[at]} more", ""))
+        edited = " ".join(edited).split()
+        texts += [" ".join(line), " ".join(edited)]
+        pairs += 0 < _distance(line, edited) <= int(max(n, len(edited)) * (1 - line_dedup.EDIT_SIMILARITY) + 1e-9)
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    removed = {r.doc_id for r in found.where("n_removed = 1").collect()}
+    assert all(i % 2 for i in removed) and pairs > 300
+    assert len(removed) >= 0.9 * pairs
+
+
 def test_line_family_matches_brute_force(spark, monkeypatch):
-    """Variants of one made-up line; links need near fingerprints and like texts."""
+    """Variants of one made-up line, most pairs about as alike as the limit, over several blocks."""
     monkeypatch.setattr(linking, "BLOCK", 16)
     rng = random.Random(4)
     words = [f"word{i}" for i in range(40)]
     texts = []
     for i in range(80):
         own = list(words)
-        for at in rng.sample(range(40), rng.choice((1, 2))):
+        for at in rng.sample(range(40), rng.choice((2, 3, 4))):
             own[at] = f"other{rng.randrange(1000)}"
-        texts.append(" ".join(own))
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    prints = {r.doc_id: r.fingerprint for r in line_dedup.fingerprint_lines(docs).collect()}
-
-    def distance(a, b):
-        row = list(range(len(b) + 1))
-        for i, x in enumerate(a, 1):
-            before, row[0] = row[0], i
-            for j, y in enumerate(b, 1):
-                before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
-        return row[-1]
-
-    def linked(a, b):
-        if ((prints[a] ^ prints[b]) & (2**64 - 1)).bit_count() > line_dedup.MOST_BITS:
-            return False
-        longer = max(len(texts[a]), len(texts[b]))
-        return distance(texts[a], texts[b]) <= int(longer * (1 - line_dedup.EDIT_SIMILARITY) + 1e-9)
-
-    expected = _components(80, linked)
+        texts.append(own)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    keys = {i: set(r.keys) for r in line_dedup.fingerprint_lines(docs).join(line_dedup.split_lines(docs).selectExpr("doc_id", "xxhash64(line) as line"), "line").collect() for i in [r.doc_id]}
+    expected = _components(80, lambda a, b: keys[a] & keys[b] and _distance(texts[a], texts[b]) <= 6)
     assert len(set(expected)) < 80
     kept = {r.doc_id for r in line_dedup.remove_repeated_lines(docs).where("n_removed = 0").collect()}
     assert kept == set(expected)
+
+
+def test_space_around_lines_does_not_matter(spark):
+    texts = ["one line here\n\t\nother", "one line here\r\n\t\n \r\nlast"]
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in found.collect()} == {0: texts[0], 1: "\t\n \r\nlast"}
