@@ -16,7 +16,9 @@ EDIT_SIMILARITY = 0.85
 #: In lines with fewer words than this all words vote, else those of over three letters, which common short ones would drown.
 FEW_WORDS = 14
 #: A line has so many SimHash blocks at most, each of the votes that fall into it.
-BLOCKS = 8
+BLOCKS = 6
+#: Votes are dealt to so many parts, or twice, four times as many in lines with more of them; the first BLOCKS parts are the blocks.
+PARTS = 8
 #: With fewer votes than this, blocks overlap: each holds two of four parts, so that it has enough of them.
 FEW_VOTES = 8
 #: Characters that count as space at a line's ends.
@@ -70,12 +72,15 @@ def fingerprint_lines(docs: DataFrame) -> DataFrame:
     lines = lines.withColumn("n_words", F.size("words"))
     # Without votes, no row comes of a line; a filter would split all lines once more.
     editable = f"floor(n_words * {1 - EDIT_SIMILARITY:.4f}D + 1e-9D) > 0"
-    votes = f"array_distinct(if(n_words < {FEW_WORDS}, if({editable}, words, array()), filter(words, w -> length(w) > 3)))"
+    votes = f"if(n_words < {FEW_WORDS}, if({editable}, words, array()), filter(words, w -> length(w) > 3))"
+    votes = f"array_distinct(transform({votes}, w -> xxhash64(w)))"
     lines = lines.select("doc_id", "line_no", "line", "n_words", F.expr(votes).alias("votes"))
-    doubled = f"int(floor(log2(greatest(size(votes), {2 * BLOCKS}) / {2 * BLOCKS}D)))"
-    parts = F.expr(f"if(n_words < {FEW_WORDS} or size(votes) < {FEW_VOTES}, 4, shiftleft({BLOCKS}, {doubled}))")
-    words = lines.select("doc_id", "line_no", "line", "n_words", parts.alias("parts"), F.explode("votes").alias("word"))
-    words = words.withColumn("h", F.xxhash64("word")).withColumn("part", F.expr("int(pmod(h, parts))")).where(F.col("part") < BLOCKS)
+    doubled = f"int(floor(log2(greatest(size(votes), {2 * PARTS}) / {2 * PARTS}D)))"
+    parts = F.expr(f"if(n_words < {FEW_WORDS} or size(votes) < {FEW_VOTES}, 4, shiftleft({PARTS}, {doubled}))")
+    lines = lines.withColumn("parts", parts)
+    # Written so that Spark finds nothing to test before the lines' words become rows: it would compute the votes twice.
+    words = lines.select("doc_id", "line_no", "line", "n_words", "parts", F.explode_outer("votes").alias("h"))
+    words = words.withColumn("part", F.expr(f"coalesce(int(pmod(h, parts)), {BLOCKS})")).where(F.col("part") < BLOCKS)
     overlapping = " ".join(f"when {part} then {bits}" for part, bits in enumerate(_OVERLAPS))
     words = words.withColumn("blocks", F.expr(f"if(parts = 4, case part {overlapping} end, shiftleft(1, part))"))
     # The lowest bits have dealt the words out already.
@@ -105,9 +110,11 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     items = stored(fingerprint_lines(present).withColumnRenamed("line", "id"))
 
     def texts(rows: DataFrame) -> DataFrame:
-        found = split_lines(docs).select(F.xxhash64("line").alias("id"), "line")
-        found = possibly_among(found, "id", rows.select("id")).select("id", _word_codes().alias("text"))
-        return rows.join(found.groupBy("id").agg(F.min("text").alias("text")), "id")
+        place = F.xxhash64("doc_id", "line_no").alias("place")
+        # Each line is read where it occurs first.
+        firsts = rows.join(distinct.select("id", place), "id")
+        found = split_lines(docs).select(place, "line")
+        return firsts.join(possibly_among(found, "place", firsts.select("place")).select("place", _word_codes().alias("text")), "place").drop("place")
 
     def confirm(pairs: DataFrame) -> DataFrame:
         found = stored(texts(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()))
