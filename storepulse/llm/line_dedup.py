@@ -16,7 +16,7 @@ EDIT_SIMILARITY = 0.85
 #: In lines with fewer words than this all words vote, else those of over three letters, which common short ones would drown.
 FEW_WORDS = 14
 #: A line has so many SimHash blocks at most, each of the votes that fall into it.
-BLOCKS = 6
+BLOCKS = 8
 #: Votes are dealt to so many parts, or twice, four times as many in lines with more of them; the first BLOCKS parts are the blocks.
 PARTS = 8
 #: With fewer votes than this, blocks overlap: each holds two of four parts, so that it has enough of them.
@@ -51,8 +51,12 @@ def _alike(a: str, b: str) -> str:
 
 
 def _near(a: str, b: str) -> str:
-    """Whether two lines can be alike by their numbers of words; a and b stand before the column's name."""
-    return f"least({a}n_words, {b}n_words) >= {EDIT_SIMILARITY} * greatest({a}n_words, {b}n_words)"
+    """Whether two lines can be alike by their numbers of words and their votes; a and b stand before the columns' names.
+
+    An edited word takes one vote at most and adds one, each of which changes one bit of `voted`.
+    """
+    edits = f"floor(greatest({a}n_words, {b}n_words) * {1 - EDIT_SIMILARITY:.4f}D + 1e-9D)"
+    return f"abs({a}n_words - {b}n_words) <= {edits} and bit_count({a}voted ^ {b}voted) <= 2 * {edits}"
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
@@ -62,11 +66,12 @@ def split_lines(docs: DataFrame) -> DataFrame:
 
 
 def fingerprint_lines(docs: DataFrame) -> DataFrame:
-    """(line, n_words, keys) of every different line in which a word can be edited within EDIT_SIMILARITY.
+    """(line, n_words, voted, keys) of every different line in which a word can be edited within EDIT_SIMILARITY.
 
     `line` is the hash of the line, `keys` its SimHash, cut into blocks. A block holds the
     votes of the words that their hashes deal to it: two to four of them, so that most
     edits leave some block as it is. Of a long line, BLOCKS of the blocks are kept.
+    `voted` has a bit set for each vote; different ones may share it.
     """
     lines = split_lines(docs).select("doc_id", "line_no", F.xxhash64("line").alias("line"), F.split("line", " ").alias("words"))
     lines = lines.withColumn("n_words", F.size("words"))
@@ -86,11 +91,11 @@ def fingerprint_lines(docs: DataFrame) -> DataFrame:
     # The lowest bits have dealt the words out already.
     words = words.withColumns({f"b{j}": F.expr(f"shiftrightunsigned(h, {j + 4}) & {_COUNTERS}L | {0 if j else 1 << _VOTES}L") for j in range(3)})
     sums = [F.expr(f"sum(if((blocks & {1 << i}) != 0, b{j}, 0L))").alias(f"v{i}_{j}") for i in range(BLOCKS) for j in range(3)]
-    counted = words.groupBy("doc_id", "line_no", "line", "n_words", "parts").agg(*sums)
+    counted = words.groupBy("doc_id", "line_no", "line", "n_words", "parts").agg(F.bit_or(F.expr("shiftleft(1L, int(shiftrightunsigned(h, 58)))")).alias("voted"), *sums)
     # Single numbers, as Spark would have to sort the lines to reduce arrays.
-    blocks = counted.select("line", "n_words", *[F.expr(_block(i)).alias(f"key{i}") for i in range(BLOCKS)])
-    different = blocks.groupBy("line").agg(F.min("n_words").alias("n_words"), *[F.min(f"key{i}").alias(f"key{i}") for i in range(BLOCKS)])
-    return different.select("line", "n_words", F.array_compact(F.array(*[f"key{i}" for i in range(BLOCKS)])).alias("keys"))
+    blocks = counted.select("line", "n_words", "voted", *[F.expr(_block(i)).alias(f"key{i}") for i in range(BLOCKS)])
+    different = blocks.groupBy("line").agg(F.min("n_words").alias("n_words"), F.min("voted").alias("voted"), *[F.min(f"key{i}").alias(f"key{i}") for i in range(BLOCKS)])
+    return different.select("line", "n_words", "voted", F.array_compact(F.array(*[f"key{i}" for i in range(BLOCKS)])).alias("keys"))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -129,7 +134,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         found = f"transform(xs, x -> struct(x.root as a, array_distinct(filter(ys, y -> {link}).root) as b))"
         return blocks.select(F.explode(F.expr(found)).alias("x")).select(F.col("x.a").alias("a"), F.explode("x.b").alias("b"))
 
-    groups = link_groups(items, "keys", ["n_words"], _near, texts, confirm, confirm_blocks)
+    groups = link_groups(items, "keys", ["n_words", "voted"], _near, texts, confirm, confirm_blocks)
     repeated = distinct.join(groups, "id", "left").where("n > 1 or root is not null")
     repeated = repeated.withColumn("root", F.coalesce("root", "id"))
     keepers = repeated.groupBy("root").agg(F.min(F.struct("doc_id", "line_no")).alias("keeper"))
