@@ -134,7 +134,11 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         found = f"transform(xs, x -> struct(x.root as a, array_distinct(filter(ys, y -> {link}).root) as b))"
         return blocks.select(F.explode(F.expr(found)).alias("x")).select(F.col("x.a").alias("a"), F.explode("x.b").alias("b"))
 
-    groups = link_groups(items, "keys", ["n_words", "voted"], _near, texts, confirm, confirm_blocks)
+    # Most blocks belong to one line alone. They are left out before lines are shuffled by block.
+    blocks = items.select("id", "n_words", "voted", F.explode("keys").alias("key"))
+    shared = items.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    items = possibly_among(blocks, "key", shared.select("key")).groupBy("id", "n_words", "voted").agg(F.collect_list("key").alias("keys"))
+    groups = link_groups(stored(items), "keys", ["n_words", "voted"], _near, texts, confirm, confirm_blocks)
     repeated = distinct.join(groups, "id", "left").where("n > 1 or root is not null")
     repeated = repeated.withColumn("root", F.coalesce("root", "id"))
     keepers = repeated.groupBy("root").agg(F.min(F.struct("doc_id", "line_no")).alias("keeper"))
