@@ -21,6 +21,8 @@ BLOCKS = 8
 PARTS = 8
 #: With fewer votes than this, blocks overlap: each holds two of four parts, so that it has enough of them.
 FEW_VOTES = 8
+#: Classes of places by which lines are sorted out before their texts are shuffled.
+PLACE_CLASSES = 1 << 22
 #: Characters that count as space at a line's ends.
 SPACES = " \t\r\x0b\x0c"
 
@@ -119,7 +121,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         # Each line is read where it occurs first.
         firsts = rows.join(distinct.select("id", place), "id")
         found = split_lines(docs).select(place, "line")
-        return firsts.join(possibly_among(found, "place", firsts.select("place")).select("place", _word_codes().alias("text")), "place").drop("place")
+        return firsts.join(possibly_among(found, "place", firsts.select("place"), PLACE_CLASSES).select("place", _word_codes().alias("text")), "place").drop("place")
 
     def confirm(pairs: DataFrame) -> DataFrame:
         found = stored(texts(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()))
@@ -134,11 +136,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         found = f"transform(xs, x -> struct(x.root as a, array_distinct(filter(ys, y -> {link}).root) as b))"
         return blocks.select(F.explode(F.expr(found)).alias("x")).select(F.col("x.a").alias("a"), F.explode("x.b").alias("b"))
 
-    # Most blocks belong to one line alone. They are left out before lines are shuffled by block.
-    blocks = items.select("id", "n_words", "voted", F.explode("keys").alias("key"))
-    shared = items.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    items = possibly_among(blocks, "key", shared.select("key")).groupBy("id", "n_words", "voted").agg(F.collect_list("key").alias("keys"))
-    groups = link_groups(stored(items), "keys", ["n_words", "voted"], _near, texts, confirm, confirm_blocks)
+    groups = link_groups(items, "keys", ["n_words", "voted"], _near, texts, confirm, confirm_blocks)
     repeated = distinct.join(groups, "id", "left").where("n > 1 or root is not null")
     repeated = repeated.withColumn("root", F.coalesce("root", "id"))
     keepers = repeated.groupBy("root").agg(F.min(F.struct("doc_id", "line_no")).alias("keeper"))
