@@ -15,14 +15,14 @@ ID_CLASSES = 1 << 20
 BLOCK = 128
 
 
-def possibly_among(rows: DataFrame, key: str, ids: DataFrame, classes: int = ID_CLASSES) -> DataFrame:
-    """`rows` without most of those whose `key` is not in the one column of `ids`.
+def possibly_among(rows: DataFrame, key: str, ids: DataFrame, classes: int = ID_CLASSES, how: str = "left_semi") -> DataFrame:
+    """`rows` without most of those whose `key` is not in the one column of `ids`; with "left_anti", the rows left out.
 
     For large rows of which a join needs few: they are left out before they are shuffled.
     No more than `classes` numbers are broadcast, however many ids there are.
     """
     used = ids.toDF("id").select(F.pmod(F.xxhash64("id"), F.lit(classes)).alias("id_class")).distinct()
-    return rows.join(F.broadcast(used), F.pmod(F.xxhash64(key), F.lit(classes)) == F.col("id_class"), "left_semi")
+    return rows.join(F.broadcast(used), F.pmod(F.xxhash64(key), F.lit(classes)) == F.col("id_class"), how)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
