@@ -459,7 +459,8 @@ def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def branch_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group branches into k segments by category mix and basket profile (k-means)."""
-    return statistics.branch_segments(sales(spark, data_dir))
+    totals = locations.stored(statistics.branch_category_totals(sales(spark, data_dir)))
+    return statistics.branch_segments(conformed.conformed_sales(totals, columns=("category",)))
 
 
 def branch_day_revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from conftest import data_dir, rows
+from storepulse.operators import statistics
 from storepulse.plans import entrypoints
 
 FOLDER = data_dir("sf0.01")
@@ -88,6 +89,21 @@ def test_segments_assign_each_branch_once(spark, facts):
     assert out["transactions"].sum() == len(facts)
 
 
+def test_segments_follow_what_branches_sell(spark):
+    # Made-up totals: two kinds of branches, stray category names and branches with a few sales.
+    rows = []
+    for i in range(20):
+        food, toys = (900, 100) if i % 2 else (100, 900)
+        rows += [(f"B{i}", "Food", food * 10.0, food, food), (f"B{i}", "Toys", toys * 10.0, toys, toys)]
+        rows += [(f"B{i}", f"Stray {i}", 10.0, 1, 1)]
+    rows += [(f"Small {i}", f"Stray {i}", 500.0, 1, 9) for i in range(5)] + [(None, None, None, 2, None)]
+    totals = spark.createDataFrame(rows, "branch string, category string, revenue double, transactions long, units long")
+    segment = {r.branch: r.segment for r in statistics.branch_segments(totals, k=2).collect()}
+    assert len(segment) == 26
+    assert len({segment[f"B{i}"] for i in range(0, 20, 2)}) == len({segment[f"B{i}"] for i in range(1, 20, 2)}) == 1
+    assert segment["B0"] != segment["B1"]
+
+
 def test_forecast_beats_flat_mean_on_held_out_months(spark):
     from pyspark.sql import functions as F
 
