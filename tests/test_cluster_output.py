@@ -12,6 +12,7 @@ from storepulse.plans.locations import OUTPUT_DIR_KEY
 
 JOBS = [
     "dashboard_measure_exports",
+    "ingest_partner_export",
 ]
 
 
