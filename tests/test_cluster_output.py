@@ -13,6 +13,7 @@ from storepulse.plans.locations import OUTPUT_DIR_KEY
 JOBS = [
     "dashboard_measure_exports",
     "ingest_partner_export",
+    "export_report_files",
 ]
 
 
