@@ -14,6 +14,7 @@ JOBS = [
     "dashboard_measure_exports",
     "ingest_partner_export",
     "export_report_files",
+    "ingest_receipts",
 ]
 
 
