@@ -15,6 +15,7 @@ JOBS = [
     "ingest_partner_export",
     "export_report_files",
     "ingest_receipts",
+    "layout_sales_table",
 ]
 
 
