@@ -16,6 +16,7 @@ JOBS = [
     "export_report_files",
     "ingest_receipts",
     "layout_sales_table",
+    "publish_sales_star_schema",
 ]
 
 
