@@ -18,6 +18,7 @@ JOBS = [
     "layout_sales_table",
     "publish_sales_star_schema",
     "quarantine_rejected_rows",
+    "refresh_core_reports",
 ]
 
 
