@@ -19,6 +19,7 @@ JOBS = [
     "publish_sales_star_schema",
     "quarantine_rejected_rows",
     "refresh_core_reports",
+    "refresh_customer_reports",
 ]
 
 
