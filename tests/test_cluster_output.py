@@ -20,6 +20,7 @@ JOBS = [
     "quarantine_rejected_rows",
     "refresh_core_reports",
     "refresh_customer_reports",
+    "resume_full_refresh",
 ]
 
 
