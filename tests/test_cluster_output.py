@@ -21,6 +21,7 @@ JOBS = [
     "refresh_core_reports",
     "refresh_customer_reports",
     "resume_full_refresh",
+    "run_full_refresh",
 ]
 
 
