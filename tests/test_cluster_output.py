@@ -22,6 +22,7 @@ JOBS = [
     "refresh_customer_reports",
     "resume_full_refresh",
     "run_full_refresh",
+    "stream_daily_branch_revenue",
 ]
 
 
