@@ -23,6 +23,7 @@ JOBS = [
     "resume_full_refresh",
     "run_full_refresh",
     "stream_daily_branch_revenue",
+    "stream_drop_resent_rows",
 ]
 
 
