@@ -24,6 +24,7 @@ JOBS = [
     "run_full_refresh",
     "stream_daily_branch_revenue",
     "stream_drop_resent_rows",
+    "stream_ingest_receipts",
 ]
 
 
