@@ -25,6 +25,7 @@ JOBS = [
     "stream_daily_branch_revenue",
     "stream_drop_resent_rows",
     "stream_ingest_receipts",
+    "stream_late_rows_quarantine",
 ]
 
 
