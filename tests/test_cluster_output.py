@@ -26,6 +26,7 @@ JOBS = [
     "stream_drop_resent_rows",
     "stream_ingest_receipts",
     "stream_late_rows_quarantine",
+    "stream_live_kpis",
 ]
 
 
