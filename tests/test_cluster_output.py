@@ -27,6 +27,7 @@ JOBS = [
     "stream_ingest_receipts",
     "stream_late_rows_quarantine",
     "stream_live_kpis",
+    "write_clean_csv",
 ]
 
 
