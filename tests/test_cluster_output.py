@@ -28,6 +28,7 @@ JOBS = [
     "stream_late_rows_quarantine",
     "stream_live_kpis",
     "write_clean_csv",
+    "write_sales_table",
 ]
 
 
