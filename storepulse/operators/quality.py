@@ -9,22 +9,26 @@ from storepulse.functions.temporal import sales_month
 from storepulse.operators.reports import asc
 from storepulse.schema import RAW_CONTENT_COLUMNS
 
+#: Repeated rows are marked in a table of so many 64-bit words at most.
+REPEAT_WORDS = 1 << 20
+
 
 def duplicate_receipt_rows(raw_export: DataFrame) -> DataFrame:
     """Raw rows whose content (invoice_id to profit_margin) occurs more than once.
 
     Copies compare as exact text with nulls equal to nulls, whatever their landing
     file and time say. Almost every row is unique, so a first pass shuffles only a
-    64-bit hash of each row's content (partially aggregated) to find the hashes seen
-    twice; only rows with such a hash, a small share, are then grouped on their
-    full content. When the repeated hashes are few, adaptive execution broadcasts
-    them (after measuring their size) and unique rows never shuffle; otherwise the
-    semi-join is an ordinary shuffle join. A hash collision only adds a candidate
-    that the exact grouping discards.
+    64-bit hash of each row's content to find the hashes seen twice. Each of these sets
+    one bit of a table of bounded size, which is broadcast. Rows whose bit is not set are
+    unique and are never shuffled; the others, a small share, are grouped on their full
+    content, which discards those that only share a bit.
     """
     hashed = raw_export.withColumn("_h", F.xxhash64(*[F.col(c) for c in RAW_CONTENT_COLUMNS]))
+    word, bit = F.pmod("_h", F.lit(REPEAT_WORDS)), F.shiftrightunsigned("_h", 58).cast("int")
     repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where("_n >= 2")
-    candidates = hashed.join(repeated.select("_h"), "_h", "left_semi")
+    table = repeated.groupBy(word.alias("_word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits"))
+    is_set = F.call_function("getbit", F.col("_bits"), bit) == 1
+    candidates = hashed.join(F.broadcast(table), (word == F.col("_word")) & is_set, "left_semi")
     g = candidates.groupBy(*RAW_CONTENT_COLUMNS).agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("source_file").alias("files"),

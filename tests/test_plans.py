@@ -11,8 +11,8 @@ import re
 
 import pytest
 
-from conftest import data_dir, plan_text
-from storepulse.operators import breakdowns, reports
+from conftest import data_dir, plan_text, rows
+from storepulse.operators import breakdowns, quality, reports
 from storepulse.plans import entrypoints
 from storepulse.sources import sinks
 
@@ -67,3 +67,11 @@ def test_layout_uses_an_adaptive_rebalance(spark):
 def test_duplicate_search_shuffles_a_hash_first(spark):
     plan = plan_text(entrypoints.duplicate_receipt_rows(spark, FOLDER), "simple")
     assert "xxhash64" in plan and "LeftSemi" in plan
+
+
+def test_duplicate_search_never_shuffles_unique_rows(spark, monkeypatch):
+    plan = plan_text(entrypoints.duplicate_receipt_rows(spark, FOLDER), "simple")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    found = rows(entrypoints.duplicate_receipt_rows(spark, FOLDER))
+    monkeypatch.setattr(quality, "REPEAT_WORDS", 1)
+    assert found and rows(entrypoints.duplicate_receipt_rows(spark, FOLDER)) == found
