@@ -100,3 +100,15 @@ def test_space_around_lines_does_not_matter(spark):
     texts = ["one line here\n\t\nother", "one line here\r\n\t\n \r\nlast"]
     found = line_dedup.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     assert {r.doc_id: r.text for r in found.collect()} == {0: texts[0], 1: "\t\n \r\nlast"}
+
+
+def test_signatures_do_not_wait_for_a_whole_batch():
+    """A batch of 4 MB of made-up texts comes out in parts, with the rows that single texts give."""
+    texts = [f"w{i} " * 200 for i in range(4000)]
+    batch = pa.record_batch({"doc_id": pa.array(range(4000)), "text": texts})
+    parts = list(minhash_dedup._signatures(iter([batch])))
+    assert max(map(len, parts)) < 1000
+    rows = pa.Table.from_batches(parts)
+    assert rows["doc_id"].to_pylist() == list(range(4000))
+    single = next(minhash_dedup._signatures(iter([batch.slice(3210, 1)])))
+    assert rows.slice(3210, 1).to_pylist() == single.to_pylist()
