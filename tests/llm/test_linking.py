@@ -102,6 +102,16 @@ def test_space_around_lines_does_not_matter(spark):
     assert {r.doc_id: r.text for r in found.collect()} == {0: texts[0], 1: "\t\n \r\nlast"}
 
 
+def test_many_alike_lines_give_few_pairs_of_roots(spark):
+    """Every line of one block is alike to each of the other: 900 links, which 59 pairs connect."""
+    block = "transform(sequence({0}L, {0}L + 29), i -> struct(i as id, i as root, 20 as n_words, 0L as voted, concat(repeat('a', 19), chr(200 + i)) as text))"
+    blocks = spark.sql(f"select {block.format(0)} as xs, {block.format(30)} as ys")
+    pairs = [tuple(r) for r in line_dedup._linked_roots(blocks).collect()]
+    linked = {frozenset(p) for p in pairs}
+    assert len(pairs) == 59
+    assert _components(60, lambda a, b: frozenset((a, b)) in linked) == [0] * 60
+
+
 def test_signatures_do_not_wait_for_a_whole_batch():
     """A batch of 4 MB of made-up texts comes out in parts, with the rows that single texts give."""
     texts = [f"w{i} " * 200 for i in range(4000)]
