@@ -59,6 +59,23 @@ def _made_up_line(rng: random.Random, words: int) -> list[str]:
     return [rng.choice(("the", "of", "and", "to", "in", "a", "is", "for")) if rng.random() < 0.5 else f"word{rng.randrange(20_000)}" for _ in range(words)]
 
 
+def test_few_edges_do_not_fill_all_partitions(spark, monkeypatch):
+    """Every step over a chain of 40 items writes a few files, though shuffles have 30 partitions."""
+    parts, store = [], linking.stored
+    monkeypatch.setattr(linking, "stored", lambda df: parts.append(df.rdd.getNumPartitions()) or store(df))
+    settings = {"spark.sql.shuffle.partitions": "30", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        found = linking.connected_components(spark.createDataFrame([(i, i + 1) for i in range(39)], "a long, b long")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert {tuple(r) for r in found} == {(i, 0) for i in range(40)}
+    assert len(parts) > 2 and max(parts[1:]) <= linking.LEAST_TASKS
+
+
 def test_edited_lines_are_found(spark):
     """Pairs of lines as alike as the limit allows or more, whatever their length, against edit similarity alone."""
     rng = random.Random(6)
